@@ -203,3 +203,26 @@ def previous_value(df: DataFrame, key: str, value: str, order: Sequence[str], ou
     return (local.join(carry, [key, "_pv_b"], "inner")
             .withColumn(out, F.when(F.col("_pv_rn") == 1, F.col("_pv_carry")).otherwise(F.col("_pv_lag")))
             .drop("_pv_b", "_pv_lag", "_pv_rn", "_pv_carry"))
+
+
+def previous_max(df: DataFrame, partition: Sequence[str], order_col: str, value: str, out: str,
+                 order_bucket_width: int = 1 << 16) -> DataFrame:
+    """Add ``out``: the largest ``value`` among earlier rows (smaller
+    ``order_col``) of the same partition, null for the first row.
+
+    ``order_col`` is numeric (an arrival offset). Rows are split into ranges of
+    ``order_bucket_width`` offsets: a running max inside each range plus the
+    max of all earlier ranges from a small per-range aggregate, so a long
+    stream is never sorted in a single task.
+    """
+    part = list(partition)
+    rows = df.withColumn("_pm_b", F.floor(F.col(order_col) / F.lit(order_bucket_width)).cast("long"))
+    w_local = (Window.partitionBy(*part, "_pm_b").orderBy(order_col)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    local = rows.withColumn("_pm_local", F.max(value).over(w_local))
+    per_bucket = rows.groupBy(*part, "_pm_b").agg(F.max(value).alias("_pm_bmax"))
+    w_prev = Window.partitionBy(*part).orderBy("_pm_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(*part, "_pm_b", F.max("_pm_bmax").over(w_prev).alias("_pm_carry"))
+    return (local.join(carry, [*part, "_pm_b"], "inner")
+            .withColumn(out, F.greatest("_pm_local", "_pm_carry"))
+            .drop("_pm_b", "_pm_local", "_pm_carry"))
