@@ -214,7 +214,7 @@ WITH s AS (
   UNION ALL
   SELECT DISTINCT source.table, key.id, after.name, after.email, _rowtime, _seq
   FROM supplier_changes WHERE op = 'r' AND source.db = 'inventory')
-SELECT "table", id, arg_max(name, (_rowtime, _seq)) AS name, arg_max(email, (_rowtime, _seq)) AS email,
+SELECT "table", id, arg_max_null(name, (_rowtime, _seq)) AS name, arg_max_null(email, (_rowtime, _seq)) AS email,
        count(*) AS row_count
 FROM s GROUP BY "table", id
 """

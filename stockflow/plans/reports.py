@@ -249,7 +249,7 @@ FROM s GROUP BY product_id
 
 SUPPLIER_PURCHASE_SPEND_SQL = f"""
 SELECT supplier_id, CAST(_rowtime AS DATE) AS day,
-       arg_max(supplier_name, (_rowtime, order_details_id)) AS supplier_name, count(*) AS lines,
+       arg_max_null(supplier_name, (_rowtime, order_details_id)) AS supplier_name, count(*) AS lines,
        CAST(coalesce(sum(product_qty), 0) AS BIGINT) AS units,
        CAST(coalesce(sum(product_qty * product_cost), 0) AS DECIMAL(38,2)) AS spend
 FROM ({PURCHASES_ENRICHED_FULL_SQL}) GROUP BY 1, 2

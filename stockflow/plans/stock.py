@@ -204,7 +204,7 @@ FROM ({SALES_ENRICHED_FULL_SQL}) GROUP BY ALL
 TOP_PRODUCTS_BY_DAILY_DEMAND_SQL = f"""
 WITH daily AS (
   SELECT CAST(_rowtime AS DATE) AS day, product_id, CAST(coalesce(sum(product_qty), 0) AS BIGINT) AS units,
-         arg_max(product_name, (_rowtime, order_details_id)) AS product_name
+         arg_max_null(product_name, (_rowtime, order_details_id)) AS product_name
   FROM ({SALES_ENRICHED_FULL_SQL}) GROUP BY 1, 2)
 SELECT day, CAST(rank AS INTEGER) AS rank, product_id, product_name, units FROM (
   SELECT *, row_number() OVER (PARTITION BY day ORDER BY units DESC, product_id) AS rank FROM daily)
