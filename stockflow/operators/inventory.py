@@ -138,13 +138,13 @@ PURCHASES_ENRICHED_COLUMNS = [
 ]
 
 
-def as_movements(enriched: DataFrame, sign: int, kind: int) -> DataFrame:
+def as_movements(enriched: DataFrame, sign: int, kind: int, keep=()) -> DataFrame:
     """Turn enriched lines into signed stock movements (64-bit quantities)."""
     return enriched.select(
         "product_id",
         (F.col("product_qty").cast("long") * F.lit(sign)).alias("quantity"),
         F.lit(kind).cast("int").alias("_kind"),
-        "order_details_id", "_rowtime", "_seq",
+        "order_details_id", "_rowtime", "_seq", *keep,
     )
 
 
