@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stockflow.operators import inventory as inv
 from stockflow.plans.enrichment import sales_enriched_full
+from stockflow.plans.stock import DEMAND_CHANGELOG_SQL
 from stockflow.session import new_work_dir, path_exists
 from stockflow.sources.sinks import write_table
 from stockflow.sources.tables import table_path
@@ -41,8 +42,8 @@ def watch_customer_orders(spark: SparkSession, data_dir: str, customer_id: int =
     push.watch_orders(spark, table_path(data_dir, "sales_orders"), customer_id,
                       push.folder_handler(out), os.path.join(work, "checkpoint")).awaitTermination()
     schema = "id long, order_date long, _rowtime timestamp"
-    handled = (spark.read.schema(schema).parquet(out) if path_exists(spark, out)
-               else spark.createDataFrame([], schema))
+    handled = (spark.read.schema(schema).parquet(out).select("id", "order_date", "_rowtime")
+               if path_exists(spark, out) else spark.createDataFrame([], schema))
     return handled.dropDuplicates(["id"])
 
 
@@ -64,3 +65,5 @@ SELECT * FROM (SELECT DISTINCT * FROM sales_order_details) ORDER BY _seq LIMIT 1
 WATCH_CUSTOMER_ORDERS_SQL = """
 SELECT DISTINCT id, order_date, _rowtime FROM sales_orders WHERE customer_id = 101
 """
+
+DEMAND_CHANGELOG_EVENTS_SQL = f"SELECT * FROM ({DEMAND_CHANGELOG_SQL}) WHERE product_id = {WATCHED_PRODUCT}"

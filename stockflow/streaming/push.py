@@ -107,7 +107,7 @@ def collect_stream(spark: SparkSession, stream: DataFrame, out_dir: str, checkpo
     """Run ``stream`` to the end of its available input into ``out_dir`` and read the result."""
     run(subscribe(stream, folder_handler(out_dir), checkpoint))
     try:
-        return spark.read.schema(stream.schema).parquet(out_dir)
+        return spark.read.schema(stream.schema).parquet(out_dir).select(stream.schema.fieldNames())
     except Exception as exc:  # no micro-batch had rows, so nothing was written
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
