@@ -48,9 +48,16 @@ def dimension_versions(changes: DataFrame, fields, database: str = "inventory")
 
 def pair_lines_with_headers(lines: DataFrame, headers: DataFrame, order_key: str,
                             within_seconds: float = 1.0) -> DataFrame:
-    """Interval join of lines to their order headers (times within ``within``)."""
-    h = headers.select(*[F.col(c).alias(f"h_{c}") for c in headers.columns])
+    """Interval join of lines to their order headers (times within ``within``).
+
+    Both inputs may hold re-delivered copies. Headers are made unique by id,
+    which also partitions them by the join key; line copies are removed after
+    the join, where rows are already partitioned by the order key, so the
+    line stream is shuffled once instead of twice.
+    """
+    h = once_per_id(headers).select(*[F.col(c).alias(f"h_{c}") for c in headers.columns])
     pairs = join_within(lines, h, order_key, "h_id", within_seconds, "_rowtime", "h__rowtime")
+    pairs = pairs.dropDuplicates([order_key, "id"])
     return pairs.withColumn("_t", F.greatest(F.col("_rowtime"), F.col("h__rowtime")))
 
 
@@ -63,9 +70,8 @@ def enrich_sales(orders: DataFrame, details: DataFrame, customer_changes: DataFr
     Returns the enriched columns plus ``_seq`` (the line's delivery offset) and
     ``_product_cost`` (catalog cost of the product version used).
     """
-    headers = once_per_id(orders).select("id", "order_date", "customer_id", "_rowtime")
-    lines = once_per_id(details).select("id", "sales_order_id", "product_id", "quantity", "price",
-                                        "_rowtime", "_seq")
+    headers = orders.select("id", "order_date", "customer_id", "_rowtime")
+    lines = details.select("id", "sales_order_id", "product_id", "quantity", "price", "_rowtime", "_seq")
     pairs = pair_lines_with_headers(lines, headers, "sales_order_id", within_seconds)
     pairs = pairs.select(
         F.col("product_id"), F.col("h_id").alias("order_id"), F.col("id").alias("order_details_id"),
@@ -105,9 +111,8 @@ def enrich_purchases(orders: DataFrame, details: DataFrame, supplier_changes: Da
 
     Returns the enriched columns plus ``_seq`` (the line's delivery offset).
     """
-    headers = once_per_id(orders).select("id", "order_date", "supplier_id", "_rowtime")
-    lines = once_per_id(details).select("id", "purchase_order_id", "product_id", "quantity", "cost",
-                                        "_rowtime", "_seq")
+    headers = orders.select("id", "order_date", "supplier_id", "_rowtime")
+    lines = details.select("id", "purchase_order_id", "product_id", "quantity", "cost", "_rowtime", "_seq")
     pairs = pair_lines_with_headers(lines, headers, "purchase_order_id", within_seconds)
     pairs = pairs.select(
         F.col("product_id"), F.col("h_id").alias("order_id"), F.col("id").alias("order_details_id"),

@@ -49,10 +49,24 @@ def join_within(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     return left.join(right, cond, "inner")
 
 
+#: Largest version table sent whole to every task by ``join_as_of``.
+BROADCAST_MAX_VERSIONS = 200_000
+#: Largest number of versions of one key for the broadcast plan (bounds the per-fact work).
+BROADCAST_MAX_VERSIONS_PER_KEY = 512
+
+
+def version_stats(versions: DataFrame, version_key: str = "id") -> tuple[int, int]:
+    """Row count and the largest number of versions of one key (one small job over the dimension)."""
+    per_key = versions.groupBy(version_key).agg(F.count(F.lit(1)).alias("n"))
+    row = per_key.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+                      F.coalesce(F.max("n"), F.lit(0)).alias("widest")).first()
+    return int(row["rows"]), int(row["widest"])
+
+
 def join_as_of(facts: DataFrame, versions: DataFrame, *, fact_key: str, fact_time: str = "_rowtime",
                version_key: str = "id", version_time: str = "_rowtime", version_seq: str = "_seq",
                deleted: str | None = "_deleted", fields: Sequence[str] = (), out: str = "version",
-               how: str = "inner", bucket_seconds: int = HOUR) -> DataFrame:
+               how: str = "inner", bucket_seconds: int = HOUR, strategy: str = "auto") -> DataFrame:
     """Attach to each fact the version of its key current at the fact's time.
 
     The version of key ``k`` at time ``t`` is the version row of ``k`` with the
@@ -68,9 +82,26 @@ def join_as_of(facts: DataFrame, versions: DataFrame, *, fact_key: str, fact_tim
     bucket is seeded with the version current at its start, found by a second,
     dimension-sized pass over (key, bucket) pairs. A hot key is thus spread
     over one task per bucket, with no pairwise comparison of facts and versions.
+
+    ``strategy='auto'`` first measures the version table; when it holds at
+    most ``BROADCAST_MAX_VERSIONS`` rows and no key has more than
+    ``BROADCAST_MAX_VERSIONS_PER_KEY`` versions, the versions become validity
+    intervals that are broadcast to every task, and facts join them where
+    they lie, without any shuffle. Larger or deeper version tables use the
+    bucketed plan. ``strategy`` may also be ``'broadcast'`` or ``'bucketed'``.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
+    if strategy not in ("auto", "broadcast", "bucketed"):
+        raise ValueError("strategy must be 'auto', 'broadcast' or 'bucketed'")
+    if strategy == "auto" and not facts.isStreaming:
+        rows, widest = version_stats(versions.where(F.col(version_key).isNotNull()), version_key)
+        strategy = ("broadcast" if rows <= BROADCAST_MAX_VERSIONS and widest <= BROADCAST_MAX_VERSIONS_PER_KEY
+                    else "bucketed")
+    if strategy == "broadcast":
+        return _join_as_of_broadcast(facts, versions, fact_key=fact_key, fact_time=fact_time,
+                                     version_key=version_key, version_time=version_time,
+                                     version_seq=version_seq, deleted=deleted, fields=fields, out=out, how=how)
     fact_cols = facts.columns
     vstruct = F.struct(*[F.col(f).alias(f) for f in fields],
                        F.col(version_time).alias("_rowtime"),
@@ -122,6 +153,37 @@ def join_as_of(facts: DataFrame, versions: DataFrame, *, fact_key: str, fact_tim
     return result.select(*[F.col(f"_aj_f.{c}").alias(c) for c in fact_cols], version.alias(out))
 
 
+def _join_as_of_broadcast(facts: DataFrame, versions: DataFrame, *, fact_key: str, fact_time: str,
+                          version_key: str, version_time: str, version_seq: str, deleted: str | None,
+                          fields: Sequence[str], out: str, how: str) -> DataFrame:
+    """As-of join against broadcast validity intervals ``[from, to)`` of each version.
+
+    Versions sharing a time keep only the last by sequence (the earlier ones get
+    an empty interval), so each fact matches at most one interval.
+    """
+    w = Window.partitionBy("_aj_k").orderBy("_aj_t", "_aj_s")
+    vstruct = F.struct(*[F.col(f).alias(f) for f in fields], F.col(version_time).alias("_rowtime"))
+    intervals = (versions.where(F.col(version_key).isNotNull()).select(
+        F.col(version_key).alias("_aj_k"), F.col(version_time).alias("_aj_t"),
+        F.col(version_seq).cast("long").alias("_aj_s"),
+        (F.coalesce(F.col(deleted), F.lit(False)) if deleted else F.lit(False)).alias("_aj_del"),
+        vstruct.alias("_aj_v"))
+        .withColumn("_aj_to", F.lead("_aj_t").over(w))
+        .where(F.col("_aj_to").isNull() | (F.col("_aj_to") > F.col("_aj_t")))
+        .select("_aj_k", "_aj_t", "_aj_to", "_aj_del", "_aj_v"))
+    f = facts.alias("_aj_facts")
+    cond = ((F.col(f"_aj_facts.{fact_key}") == F.col("_aj_k"))
+            & (F.col("_aj_t") <= F.col(f"_aj_facts.{fact_time}"))
+            & (F.col("_aj_to").isNull() | (F.col(f"_aj_facts.{fact_time}") < F.col("_aj_to"))))
+    joined = f.join(F.broadcast(intervals), cond, "inner" if how == "inner" else "left")
+    if how == "inner":
+        joined = joined.where(~F.col("_aj_del"))
+        version = F.col("_aj_v")
+    else:
+        version = F.when(F.col("_aj_v").isNotNull() & ~F.col("_aj_del"), F.col("_aj_v"))
+    return joined.select(*[F.col(f"_aj_facts.{c}") for c in facts.columns], version.alias(out))
+
+
 def running_total(df: DataFrame, key: str, value: str, order: Sequence[str], out: str,
                   time_col: str = "_rowtime", bucket_seconds: int = HOUR) -> DataFrame:
     """Add ``out``: the sum of ``value`` (nulls skipped, 0 before any value)

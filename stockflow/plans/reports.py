@@ -25,9 +25,6 @@ ORDER_STREAMS = ("sales_orders", "sales_order_details", "purchase_orders", "purc
 WATERMARK_DELAY_SECONDS = 600
 
 
-def _money(qty, amount):
-    return F.col(qty).cast("decimal(10,0)") * F.col(amount)
-
 
 def validate_order_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each distinct sale and purchase line; the reason is the first rule it fails."""

@@ -6,6 +6,7 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from stockflow.operators import cdc, replenish
@@ -27,7 +28,8 @@ def ts(seconds: float) -> dt.datetime:
     return T0 + dt.timedelta(seconds=seconds)
 
 
-def test_as_of_picks_version_current_at_event(spark):
+@pytest.mark.parametrize("strategy", ["broadcast", "bucketed", "auto"])
+def test_as_of_picks_version_current_at_event(spark, strategy):
     versions = spark.createDataFrame(
         [(1, ts(10), 1, False, "A"), (1, ts(20), 2, False, "B"), (2, ts(10), 3, False, "X"),
          (2, ts(15), 4, True, None), (3, ts(10), 5, False, "P"), (3, ts(10), 6, False, None)],
@@ -36,18 +38,19 @@ def test_as_of_picks_version_current_at_event(spark):
         [(100, 1, ts(5)), (101, 1, ts(15)), (102, 1, ts(20)), (103, 2, ts(12)), (104, 2, ts(16)),
          (105, 3, ts(11)), (106, None, ts(11)), (107, 9, ts(11))],
         "fid long, key long, _rowtime timestamp")
-    inner = join_as_of(facts, versions, fact_key="key", fields=["name"], out="v")
+    inner = join_as_of(facts, versions, fact_key="key", fields=["name"], out="v", strategy=strategy)
     got = {r.fid: r.v.name for r in inner.collect()}
     # Before the first version: dropped; deleted: dropped; later null update stays null.
     assert got == {101: "A", 102: "B", 103: "X", 105: None}
-    left = join_as_of(facts, versions, fact_key="key", fields=["name"], out="v", how="left")
+    left = join_as_of(facts, versions, fact_key="key", fields=["name"], out="v", how="left", strategy=strategy)
     rows = {r.fid: r.v for r in left.collect()}
     assert set(rows) == {100, 101, 102, 103, 104, 105, 106, 107}
     assert rows[100] is None and rows[104] is None and rows[106] is None and rows[107] is None
     assert rows[105] is not None and rows[105].name is None
 
 
-def test_as_of_matches_brute_force_across_buckets(spark):
+@pytest.mark.parametrize("strategy", ["broadcast", "bucketed"])
+def test_as_of_matches_brute_force_across_buckets(spark, strategy):
     rng = random.Random(7)
     vrows, frows = [], []
     for seq in range(300):
@@ -58,7 +61,7 @@ def test_as_of_matches_brute_force_across_buckets(spark):
     versions = spark.createDataFrame(vrows, "id long, _rowtime timestamp, _seq long, _deleted boolean, name string")
     facts = spark.createDataFrame(frows, "fid long, key long, _rowtime timestamp")
     got = {r.fid: r.v.name for r in join_as_of(facts, versions, fact_key="key", fields=["name"], out="v",
-                                               bucket_seconds=600).collect()}
+                                               bucket_seconds=600, strategy=strategy).collect()}
     want = {}
     for fid, key, t in frows:
         cands = [v for v in vrows if v[0] == key and v[1] <= t]
