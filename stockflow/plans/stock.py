@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.operators import forecast as fc
 from stockflow.operators import inventory as inv
 from stockflow.plans.enrichment import (
     PURCHASES_ENRICHED_FULL_SQL,
@@ -123,6 +124,22 @@ def stock_as_of_time(spark: SparkSession, data_dir: str, as_of: _dt.datetime = S
     return inv.stock_as_of(ledger(spark, data_dir), as_of)
 
 
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each product's units for the next hour from its hourly sales
+    history, with its current stock and the stock projected after that hour."""
+    sales = sales_enriched_full(spark, data_dir)
+    purchases = purchases_enriched_full(spark, data_dir)
+    series = fc.hourly_series(sales)
+    model = fc.fit(fc.with_features(series))
+    upcoming = fc.next_hour(series, model)
+    stock = inv.current_stock(inv.supply_and_demand(sales, purchases))
+    return upcoming.join(stock, "product_id", "left").select(
+        "product_id", F.col("hour_start").alias("forecast_hour_start"), "forecast_units",
+        F.col("recent").alias("recent_mean"), F.col("seasonal").alias("same_hour_mean"),
+        "weight_recent", "weight_seasonal", "training_hours", "stock_level",
+        (F.col("stock_level") - F.col("forecast_units")).alias("projected_stock"))
+
+
 # ---------------------------------------------------------------------------
 # The same results as SQL over the captured tables.
 

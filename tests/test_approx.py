@@ -69,3 +69,36 @@ def test_capture_lag_percentiles_within_rank_error(spark, sf_small):
         e = est[(row.table_name, row.day)]
         assert e.changes == len(row.v) and e.max_ms == max(row.v)
         assert _rank_ok(row.v, 0.5, e.p50_ms) and _rank_ok(row.v, 0.99, e.p99_ms)
+
+
+def test_demand_forecast_beats_the_naive_forecast_on_held_out_hours(spark, sf_medium):
+    from stockflow.operators import forecast as fc
+    from stockflow.plans.stock import demand_forecast
+
+    series = fc.hourly_series(sales_enriched_full(spark, sf_medium))
+    err = fc.holdout_errors(series, holdout_hours=24).first()
+    assert err.hours > 0 and err.model_mae < err.naive_mae
+    out = demand_forecast(spark, sf_medium)
+    assert out.where("forecast_units < 0").count() == 0
+    assert out.count() == out.select("product_id").distinct().count()
+
+
+def test_forecast_fit_recovers_known_weights(spark):
+    # Series built here so that units follow 0.5 x recent + 0.5 x seasonal exactly.
+    import datetime as dt
+    import random
+
+    from stockflow.operators import forecast as fc
+
+    rng = random.Random(4)
+    t0 = dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc)
+    units = [float(rng.randint(0, 20)) for _ in range(24 * 8)]
+    for i in range(24 * 8, 24 * 20):
+        recent = sum(units[i - 3:i]) / 3
+        seasonal = sum(units[i - 24 * d] for d in range(1, 8)) / 7
+        units.append(0.5 * recent + 0.5 * seasonal)
+    rows = [(1, t0 + dt.timedelta(hours=i), u) for i, u in enumerate(units)]
+    series = spark.createDataFrame(rows, "product_id long, hour_start timestamp, units double")
+    feats = fc.with_features(series).where(F.col("hour_start") >= F.lit(rows[24 * 8][1]))
+    model = fc.fit(feats, ridge=0.0).first()
+    assert abs(model.weight_recent - 0.5) < 1e-6 and abs(model.weight_seasonal - 0.5) < 1e-6
