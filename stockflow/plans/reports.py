@@ -182,9 +182,10 @@ def heavy_hitter_products(spark: SparkSession, data_dir: str, threshold: float =
 
 def filter_large_sale_lines(spark: SparkSession, data_dir: str, threshold: int = 3) -> DataFrame:
     """Distinct sale lines with quantity above ``threshold``."""
-    lines = inv.once_per_id(Tables(spark, data_dir).sales_order_details)
-    return lines.where(F.col("quantity") > threshold).select(
-        "id", "sales_order_id", "product_id", "quantity", "_rowtime")
+    # Copies of a line are identical, so the filter may run before removing
+    # them; that lets it reach the Parquet scan.
+    lines = Tables(spark, data_dir).sales_order_details.where(F.col("quantity") > threshold)
+    return inv.once_per_id(lines).select("id", "sales_order_id", "product_id", "quantity", "_rowtime")
 
 
 # ---------------------------------------------------------------------------
