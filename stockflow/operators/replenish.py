@@ -63,11 +63,11 @@ def pending_products(inbox: DataFrame) -> DataFrame:
 
 
 def with_cost(candidates: DataFrame, product_versions: DataFrame, epoch: _dt.datetime = INBOX_EPOCH,
-              poll_seconds: int = POLL_SECONDS) -> DataFrame:
+              poll_seconds: int = POLL_SECONDS, strategy: str = "auto") -> DataFrame:
     """Attach the catalog cost current at each poll; unknown or deleted products drop out."""
     timed = candidates.withColumn("_poll_time", poll_time("cycle", epoch, poll_seconds))
     joined = join_as_of(timed, product_versions, fact_key="product_id", fact_time="_poll_time",
-                        fields=["cost"], out="_v")
+                        fields=["cost"], out="_v", strategy=strategy)
     return joined.withColumn("cost", F.col("_v.cost")).drop("_v", "_poll_time")
 
 
@@ -126,20 +126,34 @@ def suppress_repeats(candidates: DataFrame, exempt_quantity: int = EXEMPT_QUANTI
 
 def plan_purchases(inbox: DataFrame, product_versions: DataFrame, start_order_id: Column,
                    start_line_id: Column, supplier_id: int = 1, epoch: _dt.datetime = INBOX_EPOCH,
-                   poll_seconds: int = POLL_SECONDS, exempt_quantity: int = EXEMPT_QUANTITY):
+                   poll_seconds: int = POLL_SECONDS, exempt_quantity: int = EXEMPT_QUANTITY,
+                   previous_lines: DataFrame | None = None, cost_strategy: str = "auto"):
     """Plan purchase orders from an inbox of alerts (with ``cycle``).
 
+    ``previous_lines`` (``product_id, quantity``) are the lines of the last
+    order planned before this inbox, so the repeat rule continues across
+    planning runs.
+
     Returns ``(candidates, headers, lines)``: every costed candidate with its
     order id, line id and ``ordered`` flag; one header per cycle with alerts
     (``id, cycle, order_date, supplier_id, line_count``); and the ordered lines
     (``purchase_order_id, id, product_id, quantity, cost, cycle``).
     """
     orders = order_cycles(inbox, start_order_id)
-    candidates = with_cost(reorder_candidates(inbox), product_versions, epoch, poll_seconds)
+    candidates = with_cost(reorder_candidates(inbox), product_versions, epoch, poll_seconds, cost_strategy)
     candidates = candidates.join(orders, "cycle", "inner")
     candidates = assign_ids(candidates, ["cycle", "product_id"], start_line_id, "line_id",
                             F.floor(F.col("cycle") / CYCLES_PER_BUCKET))
+    if previous_lines is not None:
+        # The last order's lines sit just before this run's first order; they
+        # start their runs, so the window marks them ordered, as they were.
+        prior = previous_lines.select(
+            F.lit(None).cast("long").alias("cycle"), "product_id", F.col("quantity").cast("long").alias("quantity"),
+            F.lit(0).cast("long").alias("order_rank"))
+        candidates = candidates.unionByName(prior, allowMissingColumns=True)
     candidates = suppress_repeats(candidates, exempt_quantity)
+    if previous_lines is not None:
+        candidates = candidates.where(F.col("order_rank") > 0)
     lines = candidates.where("ordered").select(
         "purchase_order_id", F.col("line_id").alias("id"), "product_id", "quantity", "cost", "cycle")
     per_order = lines.groupBy("purchase_order_id").agg(F.count(F.lit(1)).alias("line_count"))

@@ -92,8 +92,13 @@ class AlertState:
 
 
 def apply_movements(moves: DataFrame, batch_id: int, state: AlertState, out_dir: str,
-                    delay_seconds: int, final: bool = False) -> None:
-    """Advance the alert state by one micro-batch of ledger movements."""
+                    delay_seconds: int, final: bool = False, watermark_us: int | None = None) -> None:
+    """Advance the alert state by one micro-batch of ledger movements.
+
+    ``watermark_us`` sets the watermark of this batch directly (a caller that
+    knows its input up to an instant is complete); otherwise it follows the
+    largest record time seen minus ``delay_seconds``.
+    """
     spark = state.spark
     prev = state.previous(batch_id)
     wm_prev = state.watermark(prev)
@@ -104,6 +109,8 @@ def apply_movements(moves: DataFrame, batch_id: int, state: AlertState, out_dir:
     pending = state.read(prev, "pending", AlertState.PENDING).unionByName(new)
     if final:
         wm = END_OF_INPUT_MICROS
+    elif watermark_us is not None:
+        wm = max(w for w in (wm_prev, watermark_us) if w is not None)
     else:
         seen = moves.agg(F.max(F.unix_micros("_rowtime")).alias("m")).first()["m"]
         candidates = [w for w in (wm_prev, None if seen is None else seen - delay_seconds * 1_000_000)
@@ -143,7 +150,7 @@ def apply_movements(moves: DataFrame, batch_id: int, state: AlertState, out_dir:
     alerts = inv.with_window_labels(demand).join(low, ["product_id", "order_details_id"], "inner").select(
         F.col("product_id").alias("rowkey"), "product_id", "order_details_id", "window_start",
         "window_start_time", "window_end_time", "stock_level", "demand_last_3mins",
-        reorder_quantity("stock_level", "demand_last_3mins").alias("quantity_to_purchase"))
+        reorder_quantity("stock_level", "demand_last_3mins").alias("quantity_to_purchase"), "_rowtime")
     alerts.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
     state.write(batch_id, new_balance, new_windows, rest, None if final else wm)
 
@@ -175,5 +182,6 @@ def flush_alerts(spark: SparkSession, out_dir: str, state_dir: str) -> None:
 
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All alerts written so far, with the record time of their sale."""
     return spark.read.parquet(out_dir).drop("batch_id")
 
