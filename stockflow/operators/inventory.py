@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.scalar import CLOCK_FORMAT, reorder_quantity
 from stockflow.operators import cdc
 from stockflow.operators.temporal import (
-    HOUR,
+    BUCKET_SECONDS,
     join_as_of,
     join_within,
     running_total,
@@ -63,7 +63,7 @@ def pair_lines_with_headers(lines: DataFrame, headers: DataFrame, order_key: str
 
 def enrich_sales(orders: DataFrame, details: DataFrame, customer_changes: DataFrame,
                  product_changes: DataFrame, within_seconds: float = 1.0,
-                 bucket_seconds: int = HOUR) -> DataFrame:
+                 bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Sale lines joined to their header within one second, then to the customer
     and the product current at the later of the two record times.
 
@@ -105,7 +105,7 @@ SALES_ENRICHED_COLUMNS = [
 
 def enrich_purchases(orders: DataFrame, details: DataFrame, supplier_changes: DataFrame,
                      product_changes: DataFrame, within_seconds: float = 1.0,
-                     bucket_seconds: int = HOUR) -> DataFrame:
+                     bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Purchase lines joined to their header within one second, then to the
     supplier and product current at that time. The cost is the line's own.
 
@@ -164,7 +164,7 @@ def current_stock(ledger: DataFrame) -> DataFrame:
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("stock_level"))
 
 
-def stock_changelog(ledger: DataFrame, bucket_seconds: int = HOUR) -> DataFrame:
+def stock_changelog(ledger: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """The stock of a product after every single movement."""
     return running_total(ledger, "product_id", "quantity", LEDGER_ORDER, "stock_level",
                          bucket_seconds=bucket_seconds)
@@ -232,7 +232,7 @@ def movements(ledger: DataFrame, product_id: int, side: str = "supply") -> DataF
     return ledger.where((F.col("product_id") == product_id) & cond)
 
 
-def stockout_intervals(changelog: DataFrame, bucket_seconds: int = HOUR) -> DataFrame:
+def stockout_intervals(changelog: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Periods during which a product's stock stayed at or below zero.
 
     A period starts at a row at or below zero whose previous row (in ledger

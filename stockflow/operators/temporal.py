@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.scalar import window_starts
 
-HOUR = 3600
+#: Width of the time buckets that split one key's rows across tasks. Ten
+#: minutes keeps a key that holds a third of all rows at a few million rows
+#: per task even at very large scale, while the per-key table of bucket
+#: totals stays small (a few thousand rows per key over two weeks).
+BUCKET_SECONDS = 600
 
 
 def _bucket(t: Column, bucket_seconds: int) -> Column:
@@ -66,7 +70,7 @@ def version_stats(versions: DataFrame, version_key: str = "id") -> tuple[int, in
 def join_as_of(facts: DataFrame, versions: DataFrame, *, fact_key: str, fact_time: str = "_rowtime",
                version_key: str = "id", version_time: str = "_rowtime", version_seq: str = "_seq",
                deleted: str | None = "_deleted", fields: Sequence[str] = (), out: str = "version",
-               how: str = "inner", bucket_seconds: int = HOUR, strategy: str = "auto") -> DataFrame:
+               how: str = "inner", bucket_seconds: int = BUCKET_SECONDS, strategy: str = "auto") -> DataFrame:
     """Attach to each fact the version of its key current at the fact's time.
 
     The version of key ``k`` at time ``t`` is the version row of ``k`` with the
@@ -185,7 +189,7 @@ def _join_as_of_broadcast(facts: DataFrame, versions: DataFrame, *, fact_key: st
 
 
 def running_total(df: DataFrame, key: str, value: str, order: Sequence[str], out: str,
-                  time_col: str = "_rowtime", bucket_seconds: int = HOUR) -> DataFrame:
+                  time_col: str = "_rowtime", bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Add ``out``: the sum of ``value`` (nulls skipped, 0 before any value)
     over the rows of the same ``key`` up to and including this one, in
     ``order``. ``order`` must start with ``time_col``.
@@ -244,7 +248,7 @@ def hopping_sum(df: DataFrame, key: str, value: str, out: str, time_col: str = "
 
 
 def previous_value(df: DataFrame, key: str, value: str, order: Sequence[str], out: str,
-                   time_col: str = "_rowtime", bucket_seconds: int = HOUR) -> DataFrame:
+                   time_col: str = "_rowtime", bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Add ``out``: ``value`` of the previous row of the same key in ``order``
     (null for the key's first row). ``order`` must start with ``time_col``.
 
@@ -268,7 +272,7 @@ def previous_value(df: DataFrame, key: str, value: str, order: Sequence[str], ou
 
 
 def previous_max(df: DataFrame, partition: Sequence[str], order_col: str, value: str, out: str,
-                 order_bucket_width: int = 1 << 16) -> DataFrame:
+                 order_bucket_width: int = 1 << 20) -> DataFrame:
     """Add ``out``: the largest ``value`` among earlier rows (smaller
     ``order_col``) of the same partition, null for the first row.
 
