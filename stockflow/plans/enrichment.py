@@ -86,13 +86,13 @@ def unjoined_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
                               fact_time="_t", fields=[], out="p", how="left")
     with_customer = join_as_of(with_product, inv.dimension_versions(t.customer_changes, []),
                                fact_key="customer_id", fact_time="_t", fields=[], out="c", how="left")
-    judged = with_customer.select(
+    checked = with_customer.select(
         "id", "sales_order_id", "product_id", "gap_ms",
         F.when(F.col("p").isNull(), "no_product").when(F.col("c").isNull(), "no_customer").alias("reason"))
     unpaired = staged.where(~F.col("_in_window")).select(
         "id", "sales_order_id", "product_id", "gap_ms",
         F.when(~F.col("_has_header"), "no_header").otherwise("outside_window").alias("reason"))
-    return (judged.unionByName(unpaired).where(F.col("reason").isNotNull())
+    return (checked.unionByName(unpaired).where(F.col("reason").isNotNull())
             .select("id", "sales_order_id", "product_id", "reason", "gap_ms"))
 
 
@@ -116,9 +116,6 @@ def sales_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # The same results as SQL over the captured tables.
 
-_VERSION_PICK = """
-  QUALIFY row_number() OVER (PARTITION BY {part} ORDER BY {alias}._rowtime DESC, {alias}._seq DESC) = 1"""
-
 SALES_ENRICHED_SQL = """
 WITH h AS (SELECT DISTINCT * FROM sales_orders),
 l AS (SELECT DISTINCT * FROM sales_order_details),

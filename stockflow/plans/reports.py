@@ -27,18 +27,18 @@ WATERMARK_DELAY_SECONDS = 600
 
 
 def validate_order_streams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each distinct sale and purchase line; the reason is the first rule it fails."""
+    """Check each distinct sale and purchase line; the reason is the first rule it fails."""
     t = Tables(spark, data_dir)
 
-    def judge(df: DataFrame, stream: str, amount: str) -> DataFrame:
+    def check(df: DataFrame, stream: str, amount: str) -> DataFrame:
         reason = (F.when(F.col("product_id").isNull(), "null_product")
                   .when(F.col("quantity").isNull(), "null_quantity")
                   .when(F.col("quantity") <= 0, "bad_quantity")
                   .when(F.col(amount).isNull(), "null_amount"))
         return inv.once_per_id(df).select(F.lit(stream).alias("stream"), "id", reason.alias("reason"))
 
-    out = judge(t.sales_order_details, "sales", "price").unionByName(
-        judge(t.purchase_order_details, "purchases", "cost"))
+    out = check(t.sales_order_details, "sales", "price").unionByName(
+        check(t.purchase_order_details, "purchases", "cost"))
     return out.withColumn("accepted", F.col("reason").isNull())
 
 
@@ -63,8 +63,8 @@ def late_rows_beyond_watermark(spark: SparkSession, data_dir: str,
         rows = rows.unionByName(p)
     seen = previous_max(rows, ["stream"], "_seq", "_rowtime", "_prev_max")
     shortfall_us = (F.unix_micros("_prev_max") - F.lit(delay_seconds * 1_000_000)) - F.unix_micros("_rowtime")
-    judged = seen.withColumn("_short", F.when(shortfall_us > 0, shortfall_us))
-    return judged.groupBy("stream", F.to_date("_rowtime").alias("day")).agg(
+    checked = seen.withColumn("_short", F.when(shortfall_us > 0, shortfall_us))
+    return checked.groupBy("stream", F.to_date("_rowtime").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("_short").alias("late_rows"),
         F.coalesce(F.floor(F.max("_short") / 1_000_000), F.lit(0)).cast("long").alias("max_lateness_seconds"))

@@ -115,7 +115,7 @@ def test_previous_value_and_max_cross_buckets(spark):
 
 
 def test_demand_window_updates_follow_each_sale(spark):
-    # Sales of one product worked back from a published window sample; seq 0 stands for earlier sales.
+    # Sales of one product, made up so every window update can be checked by hand; seq 0 stands for earlier sales.
     base = dt.datetime(2025, 9, 1, 13, 34, tzinfo=UTC)
     sales = [(0, 0, 9), (1, 61, 1), (2, 62, 1), (3, 123, 10), (4, 124, 5), (5, 185, 5), (6, 246, 8)]
     df = spark.createDataFrame([(15, s, base + dt.timedelta(seconds=o), q) for s, o, q in sales],
