@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from stockflow.operators import forecast as fc
 from stockflow.operators import inventory as inv
+from stockflow.operators.temporal import join_as_of
 from stockflow.plans.enrichment import (
     PURCHASES_ENRICHED_FULL_SQL,
     SALES_ENRICHED_FULL_SQL,
     purchases_enriched_full,
     sales_enriched_full,
 )
+from stockflow.sources.tables import Tables
 
 UTC = _dt.timezone.utc
 #: Default instant of the point-in-time stock report.
@@ -124,6 +126,25 @@ def stock_as_of_time(spark: SparkSession, data_dir: str, as_of: _dt.datetime = S
     return inv.stock_as_of(ledger(spark, data_dir), as_of)
 
 
+def daily_closing_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and UTC day with movements: the stock after the day's last
+    movement, and its value at the catalog cost current at the end of the day
+    (inventory valuation; negative stock is a backlog and is valued too)."""
+    t = Tables(spark, data_dir)
+    changelog = inv.stock_changelog(ledger(spark, data_dir))
+    closing = changelog.groupBy("product_id", F.to_date("_rowtime").alias("day")).agg(
+        F.max_by("stock_level", F.struct(*[F.col(c) for c in inv.LEDGER_ORDER])).alias("closing_stock"),
+        F.count(F.lit(1)).alias("movements"))
+    day_end = F.to_utc_timestamp(F.col("day").cast("timestamp"), "UTC") + F.expr("INTERVAL 1 DAY") \
+        - F.expr("INTERVAL 1 MICROSECOND")
+    valued = join_as_of(closing.withColumn("_day_end", day_end),
+                        inv.dimension_versions(t.product_changes, ["cost"]), fact_key="product_id",
+                        fact_time="_day_end", fields=["cost"], out="v", how="left")
+    return valued.select(
+        "product_id", "day", "closing_stock", "movements", F.col("v.cost").alias("unit_cost"),
+        (F.col("closing_stock") * F.col("v.cost")).cast("decimal(38,2)").alias("closing_value"))
+
+
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each product's units for the next hour from its hourly sales
     history, with its current stock and the stock projected after that hour."""
@@ -268,3 +289,20 @@ STOCK_AS_OF_TIME_SQL = f"""
 SELECT product_id, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS stock_level, count(*) AS movements
 FROM ({LEDGER_SQL}) WHERE _rowtime <= TIMESTAMPTZ '2025-09-08 00:00:00+00' GROUP BY product_id
 """
+
+DAILY_CLOSING_STOCK_SQL = f"""
+WITH c AS ({STOCK_CHANGELOG_FULL_SQL}),
+d AS (
+  SELECT product_id, CAST(_rowtime AS DATE) AS day,
+         arg_max_null(stock_level, (_rowtime, _kind, _seq)) AS closing_stock, count(*) AS movements
+  FROM c GROUP BY 1, 2),
+v AS (
+  SELECT d.*, (SELECT CASE WHEN p.op <> 'd' THEN p.after.cost END FROM product_changes p
+               WHERE p.key.id = d.product_id AND p.source.db = 'inventory'
+                 AND p._rowtime < CAST(d.day + INTERVAL 1 DAY AS TIMESTAMPTZ)
+               ORDER BY p._rowtime DESC, p._seq DESC LIMIT 1) AS unit_cost
+  FROM d)
+SELECT product_id, day, closing_stock, movements, unit_cost,
+       CAST(closing_stock * unit_cost AS DECIMAL(38,2)) AS closing_value
+FROM v
+"""
