@@ -55,12 +55,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        # Set by setCheckpointDir (a uuid folder under the directory given there).
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         import tempfile
 
         root = tempfile.mkdtemp(prefix="stockflow-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     return root
 
