@@ -27,6 +27,11 @@ def spark():
     yield session
 
 
+@pytest.fixture(scope="session")
+def test_data_root() -> str:
+    return data_root()
+
+
 @pytest.fixture(scope="session")
 def sf_small() -> str:
     return os.path.join(data_root(), "sf0.001")
