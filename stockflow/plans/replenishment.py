@@ -8,12 +8,16 @@ formulation the Spark job uses.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.operators import inventory as inv
 from stockflow.operators import replenish as rp
 from stockflow.plans.stock import OUT_OF_STOCK_EVENTS_SQL, out_of_stock_alerts
+from stockflow.session import new_work_dir
+from stockflow.sources.sinks import write_table
 from stockflow.sources.tables import Tables
 
 #: Cycles at or below this one count as already read and planned by the drain job.
@@ -96,9 +100,15 @@ def alerts_as_inbox(alerts: DataFrame) -> DataFrame:
 
 
 def replenish_from_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """End to end: order streams and change feeds to alerts, inbox polls and planned lines."""
-    inbox = alerts_as_inbox(out_of_stock_alerts(spark, data_dir))
-    _, _, lines = _plan(spark, data_dir, inbox)
+    """End to end: order streams and change feeds to alerts, inbox polls and planned lines.
+
+    The alerts are delivered to an inbox table (under the checkpoint root)
+    first, as the alert sink does; planning then reads that table, so the
+    alert pipeline runs once however many planning steps read the inbox.
+    """
+    inbox_path = os.path.join(new_work_dir(spark, "inbox"), "dc_out_of_stock_events")
+    write_table(alerts_as_inbox(out_of_stock_alerts(spark, data_dir)), inbox_path, sort_by=["cycle"])
+    _, _, lines = _plan(spark, data_dir, spark.read.parquet(inbox_path))
     return lines
 
 
