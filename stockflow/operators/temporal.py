@@ -57,14 +57,36 @@ def join_within(left: DataFrame, right: DataFrame, left_key: str, right_key: str
 BROADCAST_MAX_VERSIONS = 200_000
 #: Largest number of versions of one key for the broadcast plan (bounds the per-fact work).
 BROADCAST_MAX_VERSIONS_PER_KEY = 512
+#: Largest estimated size of the broadcast versions (text fields such as
+#: descriptions can be long, so rows alone do not bound the size).
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+#: Fixed bytes per version row (key, times, flags) in the size estimate.
+_ROW_OVERHEAD_BYTES = 48
+
+
+def version_stats(versions: DataFrame, version_key: str = "id", fields: Sequence[str] = ()) -> tuple[int, int, int]:
+    """Row count, the largest number of versions of one key, and the estimated
+    bytes of ``fields`` over all rows (one small job over the dimension)."""
+    def size(f: str) -> Column:
+        dtype = versions.schema[f].dataType.simpleString()
+        width = F.coalesce(F.octet_length(F.col(f)), F.lit(0)) if dtype == "string" else F.lit(16)
+        return width.cast("long")
+    row_bytes = F.lit(_ROW_OVERHEAD_BYTES).cast("long")
+    for f in fields:
+        row_bytes = row_bytes + size(f)
+    per_key = versions.groupBy(version_key).agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes).alias("b"))
+    row = per_key.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+                      F.coalesce(F.max("n"), F.lit(0)).alias("widest"),
+                      F.coalesce(F.sum("b"), F.lit(0)).alias("bytes")).first()
+    return int(row["rows"]), int(row["widest"]), int(row["bytes"])
 
 
-def version_stats(versions: DataFrame, version_key: str = "id") -> tuple[int, int]:
-    """Row count and the largest number of versions of one key (one small job over the dimension)."""
-    per_key = versions.groupBy(version_key).agg(F.count(F.lit(1)).alias("n"))
-    row = per_key.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
-                      F.coalesce(F.max("n"), F.lit(0)).alias("widest")).first()
-    return int(row["rows"]), int(row["widest"])
+def broadcast_fits(versions: DataFrame, version_key: str = "id", fields: Sequence[str] = ()) -> bool:
+    """Whether a version table is small enough, in rows, depth per key and
+    bytes, to be sent whole to every task."""
+    rows, widest, size = version_stats(versions.where(F.col(version_key).isNotNull()), version_key, fields)
+    return (rows <= BROADCAST_MAX_VERSIONS and widest <= BROADCAST_MAX_VERSIONS_PER_KEY
+            and size <= BROADCAST_MAX_BYTES)
 
 
 def join_as_of(facts: DataFrame, versions: DataFrame, *, fact_key: str, fact_time: str = "_rowtime",
@@ -88,8 +110,9 @@ def join_as_of(facts: DataFrame, versions: DataFrame, *, fact_key: str, fact_tim
     over one task per bucket, with no pairwise comparison of facts and versions.
 
     ``strategy='auto'`` first measures the version table; when it holds at
-    most ``BROADCAST_MAX_VERSIONS`` rows and no key has more than
-    ``BROADCAST_MAX_VERSIONS_PER_KEY`` versions, the versions become validity
+    most ``BROADCAST_MAX_VERSIONS`` rows, no key has more than
+    ``BROADCAST_MAX_VERSIONS_PER_KEY`` versions and the fields are estimated
+    at most ``BROADCAST_MAX_BYTES``, the versions become validity
     intervals that are broadcast to every task, and facts join them where
     they lie, without any shuffle. Larger or deeper version tables use the
     bucketed plan. ``strategy`` may also be ``'broadcast'`` or ``'bucketed'``.
@@ -99,9 +122,7 @@ def join_as_of(facts: DataFrame, versions: DataFrame, *, fact_key: str, fact_tim
     if strategy not in ("auto", "broadcast", "bucketed"):
         raise ValueError("strategy must be 'auto', 'broadcast' or 'bucketed'")
     if strategy == "auto" and not facts.isStreaming:
-        rows, widest = version_stats(versions.where(F.col(version_key).isNotNull()), version_key)
-        strategy = ("broadcast" if rows <= BROADCAST_MAX_VERSIONS and widest <= BROADCAST_MAX_VERSIONS_PER_KEY
-                    else "bucketed")
+        strategy = "broadcast" if broadcast_fits(versions, version_key, fields) else "bucketed"
     if strategy == "broadcast":
         return _join_as_of_broadcast(facts, versions, fact_key=fact_key, fact_time=fact_time,
                                      version_key=version_key, version_time=version_time,

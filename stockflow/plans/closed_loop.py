@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from stockflow.operators import inventory as inv
 from stockflow.operators import replenish as rp
+from stockflow.operators.temporal import broadcast_fits
 from stockflow.plans.enrichment import purchases_enriched_full, sales_enriched_full
 from stockflow.session import new_work_dir, path_exists
 from stockflow.sources.sinks import write_table
 from stockflow.sources.tables import Tables
-from stockflow.operators.temporal import BROADCAST_MAX_VERSIONS, BROADCAST_MAX_VERSIONS_PER_KEY, version_stats
 from stockflow.streaming import alerts as alert_job
 
 STEP_SECONDS = 86400
@@ -55,9 +55,7 @@ def run_closed_loop(spark: SparkSession, data_dir: str, work: str, step_seconds:
     versions_path = os.path.join(work, "cost_versions")
     write_table(inv.dimension_versions(t.product_changes, ["cost"]), versions_path)
     versions = spark.read.parquet(versions_path)
-    rows, widest = version_stats(versions)
-    cost_strategy = ("broadcast" if rows <= BROADCAST_MAX_VERSIONS and widest <= BROADCAST_MAX_VERSIONS_PER_KEY
-                     else "bucketed")
+    cost_strategy = "broadcast" if broadcast_fits(versions, "id", ["cost"]) else "bucketed"
     next_order = int(t.purchase_orders.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
     next_line = int(t.purchase_order_details.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
     state = alert_job.AlertState(spark, os.path.join(work, "state"))

@@ -225,3 +225,20 @@ def test_merge_history_is_incremental_and_idempotent(spark, sf_small):
     want = rows(full)
     assert rows(merged) == want
     assert rows(again) == want
+
+
+def test_broadcast_check_counts_text_bytes(spark, monkeypatch):
+    from stockflow.operators import temporal
+
+    versions = spark.createDataFrame(
+        [(1, ts(0), 1, False, "x" * 1000), (1, ts(5), 2, False, "y"), (2, ts(0), 3, False, None)],
+        "id long, _rowtime timestamp, _seq long, _deleted boolean, name string")
+    rows, widest, size = temporal.version_stats(versions, "id", ["name"])
+    assert (rows, widest) == (3, 2) and size >= 1001
+    assert temporal.broadcast_fits(versions, "id", ["name"])
+    monkeypatch.setattr(temporal, "BROADCAST_MAX_BYTES", 500)
+    assert not temporal.broadcast_fits(versions, "id", ["name"])
+    facts = spark.createDataFrame([(10, 1, ts(3)), (11, 1, ts(6)), (12, 2, ts(1))],
+                                  "fid long, key long, _rowtime timestamp")
+    got = {r.fid: r.v.name for r in join_as_of(facts, versions, fact_key="key", fields=["name"], out="v").collect()}
+    assert got == {10: "x" * 1000, 11: "y", 12: None}
