@@ -19,7 +19,6 @@ from stockflow.operators.temporal import (
     running_total,
     running_window_total,
     hopping_sum,
-    previous_value,
 )
 
 PRODUCT_FIELDS = ["name", "description", "price", "cost"]
@@ -235,15 +234,20 @@ def movements(ledger: DataFrame, product_id: int, side: str = "supply") -> DataF
 def stockout_intervals(changelog: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Periods during which a product's stock stayed at or below zero.
 
-    A period starts at a row at or below zero whose previous row (in ledger
-    order) was above zero, or that is the product's first row; it ends at the
-    first later row above zero. Islands are numbered with a running count of
-    starts, so both the look-back and the numbering use the bucketed plans.
+    ``changelog`` is the ledger with ``stock_level`` after each movement (as
+    from ``stock_changelog``). A period starts at a row at or below zero whose
+    previous row (in ledger order) was above zero, or that is the product's
+    first row; it ends at the first later row above zero. The previous row's
+    stock is this row's stock minus its own quantity, so no look-back pass is
+    needed; periods are numbered with a bucketed running count of starts.
     """
-    prev = previous_value(changelog, "product_id", "stock_level", LEDGER_ORDER, "_prev_stock",
-                          bucket_seconds=bucket_seconds)
+    first = changelog.groupBy("product_id").agg(
+        F.min(F.struct(*[F.col(c) for c in LEDGER_ORDER])).alias("_first"))
+    rows = changelog.join(first, "product_id", "inner").withColumn(
+        "_prev_stock", F.when(F.struct(*[F.col(c) for c in LEDGER_ORDER]) != F.col("_first"),
+                              F.col("stock_level") - F.coalesce(F.col("quantity"), F.lit(0))))
     out = F.col("stock_level") <= 0
-    flagged = (prev.withColumn("_start", (out & (F.col("_prev_stock").isNull() | (F.col("_prev_stock") > 0)))
+    flagged = (rows.withColumn("_start", (out & (F.col("_prev_stock").isNull() | (F.col("_prev_stock") > 0)))
                                .cast("long"))
                .withColumn("_end", ((~out) & (F.col("_prev_stock") <= 0)).cast("long")))
     numbered = running_total(flagged, "product_id", "_start", LEDGER_ORDER, "_island",
