@@ -92,12 +92,16 @@ class AlertState:
 
 
 def apply_movements(moves: DataFrame, batch_id: int, state: AlertState, out_dir: str,
-                    delay_seconds: int, final: bool = False, watermark_us: int | None = None) -> None:
+                    delay_seconds: int, final: bool = False, watermark_us: int | None = None,
+                    changelog_dir: str | None = None) -> None:
     """Advance the alert state by one micro-batch of ledger movements.
 
     ``watermark_us`` sets the watermark of this batch directly (a caller that
     knows its input up to an instant is complete); otherwise it follows the
-    largest record time seen minus ``delay_seconds``.
+    largest record time seen minus ``delay_seconds``. With ``changelog_dir``
+    the batch also publishes the stock after every applied movement
+    (``stock/``) and every window total update (``demand/``): the streaming
+    forms of the two changelogs.
     """
     spark = state.spark
     prev = state.previous(batch_id)
@@ -152,12 +156,19 @@ def apply_movements(moves: DataFrame, batch_id: int, state: AlertState, out_dir:
         "window_start_time", "window_end_time", "stock_level", "demand_last_3mins",
         reorder_quantity("stock_level", "demand_last_3mins").alias("quantity_to_purchase"), "_rowtime")
     alerts.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
+    if changelog_dir is not None:
+        stock.select("product_id", "_kind", "order_details_id", "_rowtime", "stock_level").write.mode(
+            "overwrite").parquet(os.path.join(changelog_dir, "stock", f"batch_id={batch_id}"))
+        inv.with_window_labels(demand).select(
+            "product_id", "order_details_id", "window_start", "window_start_time", "window_end_time",
+            "demand_last_3mins").write.mode("overwrite").parquet(
+            os.path.join(changelog_dir, "demand", f"batch_id={batch_id}"))
     state.write(batch_id, new_balance, new_windows, rest, None if final else wm)
 
 
 def alerts_stream(spark: SparkSession, sales_dir: str, purchases_dir: str, out_dir: str, state_dir: str,
                   checkpoint: str, *, watermark_seconds: int = 3600,
-                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+                  max_files_per_trigger: int | None = None, changelog_dir: str | None = None) -> StreamingQuery:
     """Run the alert job over the enriched streams (ledger built on the fly).
 
     A micro-batch should take whole upstream batches (each spans a range of
@@ -167,18 +178,18 @@ def alerts_stream(spark: SparkSession, sales_dir: str, purchases_dir: str, out_d
     state = AlertState(spark, state_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_movements(batch, batch_id, state, out_dir, watermark_seconds)
+        apply_movements(batch, batch_id, state, out_dir, watermark_seconds, changelog_dir=changelog_dir)
 
     return _start(moves, checkpoint, handler=handle, name="out_of_stock_alerts")
 
 
-def flush_alerts(spark: SparkSession, out_dir: str, state_dir: str) -> None:
+def flush_alerts(spark: SparkSession, out_dir: str, state_dir: str, changelog_dir: str | None = None) -> None:
     """At the end of a finite input, apply every pending movement."""
     state = AlertState(spark, state_dir)
     batches = _list_batches(spark, state_dir)
     nxt = (batches[-1] + 1) if batches else 0
     empty = spark.createDataFrame([], AlertState.PENDING)
-    apply_movements(empty, nxt, state, out_dir, 0, final=True)
+    apply_movements(empty, nxt, state, out_dir, 0, final=True, changelog_dir=changelog_dir)
 
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:

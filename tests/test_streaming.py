@@ -122,3 +122,24 @@ def test_read_stream_accepts_a_single_file(spark, sf_small):
     work = tempfile.mkdtemp(prefix="single-")
     got = push.collect_stream(spark, df, os.path.join(work, "o"), os.path.join(work, "c"))
     assert got.count() == spark.read.parquet(os.path.join(sf_small, "sales_orders.parquet")).count()
+
+
+def test_streamed_changelogs_equal_batch_changelogs(spark):
+    rows = _random_ledger(3)
+    ledger = spark.createDataFrame(rows, MOVES)
+    sales = ledger.where(F.col("_kind") == 1).select(
+        "product_id", "order_details_id", (-F.col("quantity")).cast("int").alias("product_qty"), "_rowtime", "_seq")
+    work = tempfile.mkdtemp(prefix="changelogs-")
+    state_dir, out, logs = (os.path.join(work, n) for n in ("state", "alerts", "logs"))
+    state = alert_job.AlertState(spark, state_dir)
+    arrival = sorted(rows, key=lambda r: r[4])
+    for batch_id in range(4):
+        chunk = spark.createDataFrame(arrival[batch_id * 100:(batch_id + 1) * 100], MOVES)
+        alert_job.apply_movements(chunk, batch_id, state, out, 3600, changelog_dir=logs)
+    alert_job.flush_alerts(spark, out, state_dir, changelog_dir=logs)
+    stock_log = spark.read.parquet(os.path.join(logs, "stock")).drop("batch_id")
+    want_stock = inv.stock_changelog(ledger).select(stock_log.columns)
+    assert spark_rows(stock_log) == spark_rows(want_stock)
+    demand_log = spark.read.parquet(os.path.join(logs, "demand")).drop("batch_id")
+    want_demand = inv.demand_changelog(sales).select(demand_log.columns)
+    assert spark_rows(demand_log) == spark_rows(want_demand)
