@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow import schemas
+from stockflow.session import ensure_utc
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,6 +19,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one captured table with its declared schema."""
+    ensure_utc(spark)
     schema = schemas.TABLES.get(name)
     reader = spark.read
     if schema is not None:
@@ -29,6 +31,7 @@ class Tables:
     """Lazy accessors for the tables of one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        ensure_utc(spark)
         self.spark = spark
         self.data_dir = data_dir
 
