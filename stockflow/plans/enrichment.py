@@ -42,11 +42,14 @@ def purchases_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 def interval_join_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale lines paired with their headers when record times are within one second."""
     t = Tables(spark, data_dir)
-    lines = inv.once_per_id(t.sales_order_details).select(
+    lines = t.sales_order_details.select(
         F.col("id").alias("order_details_id"), "sales_order_id", F.col("_rowtime").alias("line_rowtime"))
     headers = inv.once_per_id(t.sales_orders).select(
         F.col("id").alias("order_id"), F.col("_rowtime").alias("header_rowtime"))
     pairs = join_within(lines, headers, "sales_order_id", "order_id", 1.0, "line_rowtime", "header_rowtime")
+    # Line copies are identical, so they are removed after the join, where rows
+    # are already partitioned by the order id (one shuffle of the lines, not two).
+    pairs = pairs.dropDuplicates(["sales_order_id", "order_details_id"])
     return pairs.select("order_id", "order_details_id", "header_rowtime", "line_rowtime",
                         F.greatest("header_rowtime", "line_rowtime").alias("_rowtime"))
 
@@ -66,12 +69,14 @@ def as_of_product_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def unjoined_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale lines that never reach the enriched sales, with the first reason that applies."""
     t = Tables(spark, data_dir)
-    lines = inv.once_per_id(t.sales_order_details).select(
+    lines = t.sales_order_details.select(
         "id", "sales_order_id", "product_id", F.col("_rowtime").alias("l_rowtime"))
     headers = inv.once_per_id(t.sales_orders).select(
         F.col("id").alias("h_id"), F.col("customer_id"), F.col("_rowtime").alias("h_rowtime"))
-    # Header ids are unique once copies are removed, so the left join keeps one row per line.
-    with_header = lines.join(headers, lines.sales_order_id == headers.h_id, "left")
+    # Header ids are unique once copies are removed, so the left join keeps one
+    # row per line delivery; line copies are identical and removed after it.
+    with_header = lines.join(headers, lines.sales_order_id == headers.h_id, "left").dropDuplicates(
+        ["sales_order_id", "id"])
     gap_us = F.unix_micros("l_rowtime") - F.unix_micros("h_rowtime")
     within = F.abs(gap_us) <= 1_000_000
     staged = with_header.select(
