@@ -24,6 +24,7 @@ def sales_enriched_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchases_enriched_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched purchases with the line's ``_seq``."""
     t = Tables(spark, data_dir)
     return inv.enrich_purchases(t.purchase_orders, t.purchase_order_details, t.supplier_changes,
                                 t.product_changes)
