@@ -33,6 +33,8 @@ from stockflow.streaming import alerts as alert_job
 STEP_SECONDS = 86400
 MOVES = alert_job.MOVE_COLUMNS
 LINES_SCHEMA = "purchase_order_id long, id long, product_id long, quantity long, cost decimal(10,2), cycle long"
+CANDIDATES_SCHEMA = ("cycle long, product_id long, quantity long, cost decimal(10,2), purchase_order_id long, "
+                     "line_id long, ordered boolean")
 
 
 def _micros(t: _dt.datetime) -> int:
@@ -75,20 +77,27 @@ def run_closed_loop(spark: SparkSession, data_dir: str, work: str, step_seconds:
                                   watermark_us=hi - 1)
         step_alerts = spark.read.parquet(os.path.join(alerts_dir, f"batch_id={step}"))
         inbox = step_alerts.select(*rp.INBOX_COLUMNS, rp.poll_cycle("_rowtime").alias("cycle"))
-        candidates, _, lines = rp.plan_purchases(inbox, versions, F.lit(next_order).cast("long"),
-                                        F.lit(next_line).cast("long"), supplier_id=supplier_id,
-                                        previous_lines=previous_lines, cost_strategy=cost_strategy)
+        candidates, _, _ = rp.plan_purchases(inbox, versions, F.lit(next_order).cast("long"),
+                                             F.lit(next_line).cast("long"), supplier_id=supplier_id,
+                                             previous_lines=previous_lines, cost_strategy=cost_strategy)
+        # Candidates are planned once and stored; lines and the next ids are read from them.
+        step_candidates = os.path.join(work, "candidates", f"step={step}")
+        candidates.select("cycle", "product_id", "quantity", "cost", "purchase_order_id", "line_id",
+                          "ordered").write.mode("overwrite").parquet(step_candidates)
+        planned_all = spark.read.schema(CANDIDATES_SCHEMA).parquet(step_candidates)
         step_lines = os.path.join(lines_dir, f"step={step}")
-        lines.write.mode("overwrite").parquet(step_lines)
+        planned_all.where("ordered").select(
+            "purchase_order_id", F.col("line_id").alias("id"), "product_id", "quantity", "cost", "cycle").write.mode(
+            "overwrite").parquet(step_lines)
         planned = spark.read.schema(LINES_SCHEMA).parquet(step_lines)
-        # Line ids are taken by every candidate, skipped ones included.
-        ids = candidates.agg(F.max("line_id").alias("l")).first()
-        # Order ids follow poll cycles with alerts, so they advance even for orders without lines.
-        orders = inbox.agg(F.countDistinct("cycle")).first()[0]
-        next_order += int(orders or 0)
+        # Line ids are taken by every candidate, skipped ones included; order ids
+        # follow poll cycles with alerts, so they advance even for orders without lines.
+        ids = planned_all.agg(F.max("line_id").alias("l")).first()
+        polls = inbox.agg(F.countDistinct("cycle").alias("n"), F.max("cycle").alias("last")).first()
+        next_order += int(polls["n"] or 0)
         if ids["l"] is not None:
             next_line = max(next_line, int(ids["l"]))
-        last_cycle = inbox.agg(F.max("cycle")).first()[0]
+        last_cycle = polls["last"]
         if last_cycle is not None:
             # The step's last order is the previous order of the next step (it may have no lines).
             last_order = os.path.join(work, "last_order", f"step={step}")
