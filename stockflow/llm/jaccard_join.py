@@ -150,8 +150,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _sketches_allow(percent: int) -> Column:
+    """Whether sets ``l`` and ``r`` can still reach the threshold, by their sizes and sketches."""
+    sizes = F.least("l.size", "r.size") * 100 >= F.greatest("l.size", "r.size") * percent
     different = sum((F.bit_count(F.col(f"l.sketch{i}").bitwiseXOR(F.col(f"r.sketch{i}"))) for i in range(SKETCH)), F.lit(0))
-    return different * (100 + percent) <= (100 - percent) * (F.col("l.size") + F.col("r.size"))
+    return sizes & (different * (100 + percent) <= (100 - percent) * (F.col("l.size") + F.col("r.size")))
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5,
@@ -160,7 +162,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, key: str = "doc_
 
     Two texts are linked when 100 * common n-grams >= ``percent`` * all n-grams
     of both. A null or wordless text has no n-grams and is linked with nothing.
-    Rows that repeat a key are one document. An empty table gives an empty result.
+    Rows that repeat a key count as texts of their own. An empty table gives an empty result.
     """
     segments = Segments(percent)
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
@@ -193,15 +195,16 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, key: str = "doc_
                                | {f"sketch{i}": sketches[:, i] for i in range(SKETCH)})
 
     layout = "id long, known long, size long, elements array<long>, " + ", ".join(f"sketch{i} long" for i in range(SKETCH))
-    sets = stored(spark, texts.join(broadcast_if_small(ids), "id").dropDuplicates(["id"]).mapInPandas(compared, layout), "jaccard-compared")
+    sets = stored(spark, texts.join(broadcast_if_small(ids), "id").mapInPandas(compared, layout), "jaccard-compared")
 
     # The best connected text of each signature is likely near the middle of its group.
     centres = shared.join(ids, "id").groupBy("signature").agg(F.max_by("id", F.struct("known", -F.col("id"))).alias("centre"))
     tries = (shared.join(centres, "signature").where("id <> centre").groupBy("id", "centre").agg(F.count(F.lit(1)).alias("common"))
              .groupBy(F.col("id").alias("a")).agg(F.max_by("centre", F.struct("common", "centre")).alias("b")))
-    links = stored(spark, _verified(tries, sets, percent), "jaccard-links")
-
     facts = sets.drop("elements", "known")
+    tries = (tries.join(facts.alias("l"), F.col("a") == F.col("l.id")).join(facts.alias("r"), F.col("b") == F.col("r.id"))
+             .where(_sketches_allow(percent)).select("a", "b"))
+    links = stored(spark, _verified(tries, sets, percent), "jaccard-links")
     for last in (False, False, True):
         groups = connected_components(spark, links)
         labelled = (shared.select("id", "signature").join(groups, "id", "left")
