@@ -29,7 +29,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_S
 #: No word holds a space that follows something else than white space, but at its start.
 PIECES = re.compile(r"(?<=\S) ")
 #: Encoded pieces after which a worker begins to forget those it meets no more.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 #: Texts whose new words are merged together.
 TEXTS_AT_ONCE = 200
 #: Words of more bytes are merged on their own, and above LONG_WORD with a heap.
@@ -267,7 +267,7 @@ class Encoder:
             self.known, self.before = {}, self.known
         # All pieces but the first of a part follow a space.
         new = set().union(*[set(part[1:]).difference(self.known) for text in pieces for part in text])
-        self.known |= {piece: self.before[piece] for piece in new.intersection(self.before)}
+        self.known |= {piece: self.before[piece] for piece in new if piece in self.before}
         new = list(new.difference(self.known))
         self.known |= zip(new, self._ids([" " + piece for piece in new]), strict=True)
         first = iter(self._ids([part[0] for text in pieces for part in text]))
@@ -295,9 +295,8 @@ def encode_texts(spark: SparkSession, docs: DataFrame, vocabulary: str, text: st
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = Encoder(*shared.value)
         for batch in batches:
-            texts = batch.tolist()
-            yield pd.Series([ids for i in range(0, len(texts), TEXTS_AT_ONCE) for ids in encoder.encode(texts[i:i + TEXTS_AT_ONCE])],
-                            dtype=object)
+            for i in range(0, len(batch), TEXTS_AT_ONCE):
+                yield pd.Series(encoder.encode(batch.iloc[i:i + TEXTS_AT_ONCE].tolist()), dtype=object)
 
     return docs.withColumn(output, encode(F.col(text)))
 
@@ -311,7 +310,8 @@ def decode_ids(spark: SparkSession, docs: DataFrame, vocabulary: str, ids: str =
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         token = shared.value.__getitem__
         for batch in batches:
-            yield pd.Series([b"".join(map(token, row.tolist())).decode("utf-8", "replace") if row is not None else ""
-                             for row in batch], dtype=object)
+            for i in range(0, len(batch), TEXTS_AT_ONCE):
+                yield pd.Series([b"".join(map(token, row.tolist())).decode("utf-8", "replace") if row is not None else ""
+                                 for row in batch.iloc[i:i + TEXTS_AT_ONCE]], dtype=object)
 
     return docs.withColumn(output, decode(F.col(ids)))
