@@ -159,7 +159,8 @@ def plan_documents(spark: SparkSession, docs: DataFrame, key: str = "doc_id", so
     plan = mix_plan(spark, sizes, weights, max_repeats, levels, seed)
     plan = plan.withColumnsRenamed({"source": "_source", "block": "_block"})
     return (sizes.join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")))
-            .select(F.col("key").alias(key), "size", "source_size", "target", "copies", "shards"))
+            .withColumn("shards", F.when(F.col("size") > 0, F.col("shards")).otherwise(F.expr("cast(array() as array<int>)")))
+            .select(F.col("key").alias(key), "size", "source_size", "target", F.size("shards").alias("copies"), "shards"))
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, key: str = "doc_id", source: str = "source",

@@ -50,7 +50,7 @@ class Model:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[held].sum(), -30, 30))))
 
 
-def _fit(rows: list[np.ndarray], labels: np.ndarray, values: np.ndarray, rounds: int = 300, decay: float = 1e-3) -> tuple[np.ndarray, float]:
+def _fit(rows: list[np.ndarray], labels: np.ndarray, values: np.ndarray, rounds: int = 300, decay: float = 0.1) -> tuple[np.ndarray, float]:
     """Logistic regression on rows of feature numbers, each feature having one value where it occurs."""
     columns = np.concatenate(rows).astype(np.int64)
     lines = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
