@@ -47,13 +47,14 @@ def fingerprint_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = _table(spark, data_dir, "documents").where("doc_id is not null").select(
         "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    order = winnowing.cyclic_neighbours(spark, docs, "doc_id")
-    following = docs.join(order.select(F.col("next_key").alias("doc_id"), F.col("doc_id").alias("before")), "doc_id")
+    half = F.floor(F.char_length("text") / 2).cast("int")
+    # Of the next document only as much moves as the edit takes.
+    order = winnowing.cyclic_neighbours(spark, docs, "doc_id").join(docs.select("doc_id", half.alias("taken")), "doc_id")
+    following = docs.join(order.select(F.col("next_key").alias("doc_id"), F.col("doc_id").alias("before"), "taken"), "doc_id")
     following = winnowing.winnow(following.withColumnRenamed("text", "next_text"), "next_text", "next_fingerprint").select(
-        F.col("before").alias("doc_id"), "next_text",
+        F.col("before").alias("doc_id"), F.left("next_text", "taken").alias("next_text"),
         F.array_distinct(F.col("next_fingerprint.hash")).alias("next_hashes"))
-    half = F.floor(F.char_length("text") / 2).cast("int")
-    edited = F.concat(F.left(F.col("text"), F.char_length("text") - half), F.left(F.col("next_text"), half))
+    edited = F.concat(F.left(F.col("text"), F.char_length("text") - half), F.col("next_text"))
     rows = winnowing.winnow(docs.join(following, "doc_id").withColumn("edited", edited).drop("next_text"))
     rows = winnowing.winnow(rows, "edited", "edited_fingerprint")
     as_text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["hash"], s["position"])), " ")
