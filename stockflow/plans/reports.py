@@ -147,11 +147,16 @@ def purchase_cost_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", "product_id", "line_cost", F.col("v.cost").alias("catalog_cost"), "_rowtime")
 
 
-def approx_distinct_customers_per_product(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per product (HyperLogLog++, relative std. error ``rsd``)."""
+def approx_distinct_customers_per_product(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct customers per product, from one HyperLogLog sketch each.
+
+    ``lg_config_k`` 14 gives a relative standard error of about 0.8 %, and near
+    exact counts for products with few customers.
+    """
     s = sales_enriched_full(spark, data_dir)
+    sketch = F.hll_sketch_agg("customer_id", F.lit(lg_config_k))
     return s.groupBy("product_id").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"),
+        F.hll_sketch_estimate(sketch).cast("double").alias("approx_customers"),
         F.count(F.lit(1)).alias("lines"))
 
 
@@ -170,13 +175,12 @@ def heavy_hitter_products(spark: SparkSession, data_dir: str, threshold: float =
 
     One scan: line counts per product are combined inside each task before
     the shuffle, so shuffled data is bounded by tasks x products, not lines;
-    the total is a scalar subquery over the same scan. Shares are exact.
+    the total is the sum of these counts. Shares are exact.
     """
     lines = inv.once_per_id(Tables(spark, data_dir).sales_order_details).select("product_id")
-    total = lines.select(F.count(F.lit(1))).scalar()
-    counts = lines.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("n"))
-    return counts.where(F.col("n") >= total * F.lit(threshold)).select(
+    counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    total = counts.select(F.sum("n")).scalar()
+    return counts.where(F.col("product_id").isNotNull() & (F.col("n") >= total * F.lit(threshold))).select(
         "product_id", (F.col("n") / total).cast("double").alias("est_share"))
 
 

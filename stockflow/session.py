@@ -50,14 +50,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     On a cluster this is ``spark.checkpoint.dir`` (a shared file system every
-    executor can reach). Only when the session names none, as in local tests,
-    a fresh folder under the system temporary directory is chosen and set.
+    executor can reach), and a cluster without one is an error. Only in a local
+    session that names none, as in tests, a fresh folder under the system
+    temporary directory is chosen and set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         # Set by setCheckpointDir (a uuid folder under the directory given there).
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="stockflow-ckpt-")

@@ -91,6 +91,13 @@ class AlertState:
             _state_path(self.state_dir, batch_id, "_COMMITTED"))
 
 
+def _add_to_balance(balance: DataFrame, moves: DataFrame) -> DataFrame:
+    """The stock per product after more movements."""
+    moved = moves.groupBy("product_id").agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("balance"))
+    return (balance.unionByName(moved).groupBy("product_id")
+            .agg(F.sum("balance").cast("long").alias("balance")))
+
+
 def apply_movements(moves: DataFrame, batch_id: int, state: AlertState, out_dir: str,
                     delay_seconds: int, final: bool = False, watermark_us: int | None = None,
                     changelog_dir: str | None = None) -> None:
@@ -107,9 +114,16 @@ def apply_movements(moves: DataFrame, batch_id: int, state: AlertState, out_dir:
     prev = state.previous(batch_id)
     wm_prev = state.watermark(prev)
     new = moves.select(MOVE_COLUMNS)
+    balance = state.read(prev, "balance", AlertState.BALANCE)
     if wm_prev is not None:
-        # Rows behind the watermark can no longer be placed in order; they are dropped.
-        new = new.where(F.unix_micros("_rowtime") > F.lit(wm_prev))
+        # Rows behind the watermark can no longer be placed in order or in a window.
+        # They still change the stock, and are stored on their own.
+        is_late = F.unix_micros("_rowtime") <= F.lit(wm_prev)
+        late_path = _state_path(state.state_dir, batch_id, "late")
+        new.where(is_late).write.mode("overwrite").parquet(late_path)
+        late = spark.read.schema(AlertState.PENDING).parquet(late_path)
+        balance = _add_to_balance(balance, late)
+        new = new.where(~is_late)
     pending = state.read(prev, "pending", AlertState.PENDING).unionByName(new)
     if final:
         wm = END_OF_INPUT_MICROS
@@ -121,20 +135,17 @@ def apply_movements(moves: DataFrame, batch_id: int, state: AlertState, out_dir:
                       if w is not None]
         wm = max(candidates) if candidates else None
     if wm is None:
-        state.write(batch_id, state.read(prev, "balance", AlertState.BALANCE),
+        state.write(batch_id, balance,
                     state.read(prev, "windows", AlertState.WINDOWS), pending, None)
         return
     is_ready = F.unix_micros("_rowtime") <= F.lit(wm)
     ready = pending.where(is_ready)
     rest = pending.where(~is_ready)
 
-    balance = state.read(prev, "balance", AlertState.BALANCE)
     stock = running_total(ready, "product_id", "quantity", inv.LEDGER_ORDER, "_run")
     stock = (stock.join(balance, "product_id", "left")
              .withColumn("stock_level", F.col("_run") + F.coalesce("balance", F.lit(0))))
-    new_balance = (balance.unionByName(ready.groupBy("product_id").agg(
-        F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("balance")))
-        .groupBy("product_id").agg(F.sum("balance").cast("long").alias("balance")))
+    new_balance = _add_to_balance(balance, ready)
 
     windows = state.read(prev, "windows", AlertState.WINDOWS)
     sales = ready.where(F.col("_kind") == inv.SALE).withColumn("product_qty", -F.col("quantity"))

@@ -97,6 +97,49 @@ def test_stock_stream_restart_keeps_totals_exact(spark, sf_small):
     assert got == want
 
 
+def test_stock_counts_purchases_far_behind_the_sales(spark):
+    """Sales 2,000 upstream batches ahead of the purchases, and six hours later in record time."""
+    work = tempfile.mkdtemp(prefix="stock-")
+
+    def deliver(kind, batch, line, quantity, hour):
+        schema = stages.enriched_schema(spark, kind)
+        given = {"product_id": 7, "order_details_id": line, "product_qty": quantity, "_seq": line, "_batch": batch,
+                 "_rowtime": T0 + dt.timedelta(hours=hour)}
+        row = tuple(given.get(f) for f in spark.createDataFrame([], schema).columns)
+        spark.createDataFrame([row], schema).write.parquet(os.path.join(work, kind, f"batch_id={batch}"))
+
+    def run():
+        stages.run(stages.stock_stream(spark, os.path.join(work, "sales"), os.path.join(work, "purchases"),
+                                       os.path.join(work, "stock"), os.path.join(work, "ckpt")))
+
+    deliver("sales", 0, 1, 2, 0)
+    deliver("purchases", 0, 2, 100, 0)
+    run()
+    deliver("sales", 2000, 3, 3, 7)
+    run()
+    deliver("sales", 2001, 4, 0, 7)
+    deliver("purchases", 10, 5, 100, 1)
+    run()
+    assert spark_rows(stages.read_stock(spark, os.path.join(work, "stock"))) == [(7, 195)]
+
+
+def test_late_movements_change_the_balance_of_the_alert_job(spark):
+    work = tempfile.mkdtemp(prefix="alerts-")
+    state, out = alert_job.AlertState(spark, os.path.join(work, "state")), os.path.join(work, "alerts")
+    at = lambda hours: T0 + dt.timedelta(hours=hours)
+    batches = [[(1, -6, 1, 1, at(0), 1), (1, 0, 1, 2, at(8), 2)],
+               [(1, 100, 0, 3, at(1), 3)],  # hours behind the watermark
+               [(1, -5, 1, 4, at(9), 4)]]
+    for batch_id, rows in enumerate(batches):
+        alert_job.apply_movements(spark.createDataFrame(rows, MOVES), batch_id, state, out, 3600)
+    alert_job.flush_alerts(spark, out, os.path.join(work, "state"))
+    last = state.previous(1000)
+    assert spark_rows(state.read(last, "balance", state.BALANCE).select("product_id", "balance")) == [(1, 89)]
+    assert state.read(1, "late", state.PENDING).count() == 1
+    # The sale after the late purchase finds enough stock.
+    assert 4 not in {r["order_details_id"] for r in alert_job.read_alerts(spark, out).collect()}
+
+
 def test_ingest_stream_drops_redeliveries_across_restart(spark, odd_dir):
     from stockflow.plans.changes import ingested_changes
 
