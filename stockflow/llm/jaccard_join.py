@@ -36,6 +36,10 @@ MOST_WITH_DELETIONS = 48
 #: Words of 64 bits in the parity sketch of a set.
 SKETCH = 16
 
+#: Sets above this size, for which a sketch says too little, also count their elements in so many buckets.
+LARGE_SET = 1500
+BUCKETS = 1024
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -140,8 +144,19 @@ def _sketch(elements: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
+def _bucket_counts(elements: np.ndarray) -> np.ndarray:
+    """Elements per bucket: the counts of two sets differ, in sum, by no more than the sets in elements."""
+    if len(elements) <= LARGE_SET:
+        return np.empty(0, np.int32)
+    return np.bincount((elements >> np.uint64(40)).astype(np.int64) % BUCKETS, minlength=BUCKETS).astype(np.int32)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets reach the threshold, counted on the sets themselves."""
+    counts = sets.select("id", "size", "counts")
+    apart = F.expr("aggregate(zip_with(l.counts, r.counts, (x, y) -> coalesce(abs(x - y), 0)), 0, (sum, x) -> sum + x)")
+    pairs = (pairs.join(counts.alias("l"), F.col("a") == F.col("l.id")).join(counts.alias("r"), F.col("b") == F.col("r.id"))
+             .where(apart * (100 + percent) <= (100 - percent) * (F.col("l.size") + F.col("r.size"))).select("a", "b"))
     left = sets.select(F.col("id").alias("a"), F.col("elements").alias("_of_a"))
     right = sets.select(F.col("id").alias("b"), F.col("elements").alias("_of_b"))
     common = F.size(F.array_intersect("_of_a", "_of_b"))
@@ -191,17 +206,18 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, key: str = "doc_
             sets = [shingles(t, n) for t in batch["text"]]
             sketches = np.stack([_sketch(s) for s in sets]) if sets else np.empty((0, SKETCH), np.int64)
             yield pd.DataFrame({"id": batch["id"], "known": batch["known"], "size": [len(s) for s in sets],
-                                "elements": [s.view(np.int64) for s in sets]}
+                                "elements": [s.view(np.int64) for s in sets],
+                                "counts": [_bucket_counts(s) for s in sets]}
                                | {f"sketch{i}": sketches[:, i] for i in range(SKETCH)})
 
-    layout = "id long, known long, size long, elements array<long>, " + ", ".join(f"sketch{i} long" for i in range(SKETCH))
+    layout = "id long, known long, size long, elements array<long>, counts array<int>, " + ", ".join(f"sketch{i} long" for i in range(SKETCH))
     sets = stored(spark, texts.join(broadcast_if_small(ids), "id").mapInPandas(compared, layout), "jaccard-compared")
 
     # The best connected text of each signature is likely near the middle of its group.
     centres = shared.join(ids, "id").groupBy("signature").agg(F.max_by("id", F.struct("known", -F.col("id"))).alias("centre"))
     tries = (shared.join(centres, "signature").where("id <> centre").groupBy("id", "centre").agg(F.count(F.lit(1)).alias("common"))
              .groupBy(F.col("id").alias("a")).agg(F.max_by("centre", F.struct("common", "centre")).alias("b")))
-    facts = sets.drop("elements", "known")
+    facts = sets.drop("elements", "counts", "known")
     tries = (tries.join(facts.alias("l"), F.col("a") == F.col("l.id")).join(facts.alias("r"), F.col("b") == F.col("r.id"))
              .where(_sketches_allow(percent)).select("a", "b"))
     links = stored(spark, _verified(tries, sets, percent), "jaccard-links")
