@@ -5,7 +5,9 @@ elements, so when a hash deals the elements to more segments than that, at
 least one segment is equal in both. Sets of similar size (a band) use the same
 segments, and every segment gives one signature. In bands of small sets fewer
 segments do, because each also gives the signatures of itself with one element
-left out. Only sets that share a signature are compared.
+left out. Larger sets have more segments than needed, so linked sets share several
+signatures, and each set can do without its most common ones: a passage that many
+texts quote makes no pairs. Only sets that share one of the rest are compared.
 
 Texts with equal sets are one class from the start. The rest is joined class by
 class: first to the best connected text they share a signature with, then what
@@ -21,6 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +32,8 @@ from stockflow.llm.scratch import broadcast_if_small, stored
 
 #: Sizes in one band differ by this factor at most.
 BAND_RATIO = 1.5
-#: Segments beyond the needed number; each set may leave out half as many empty ones.
-SPARE = 8
+#: Segments beyond the needed number: so many, and one for every so many differing elements.
+SPARE, SPARE_SHARE = 8, 3
 #: Signatures of a set up to which leaving out single elements is worth their number.
 MOST_WITH_DELETIONS = 48
 #: Words of 64 bits in the parity sketch of a set.
@@ -58,7 +61,11 @@ def shingles(text: str | None, n: int) -> np.ndarray:
 
     Words are cut at ASCII white space, A-Z count as a-z.
     """
-    data = _LOWER[np.frombuffer((text or "").encode(), np.uint8)]
+    return _runs((text or "").encode(), n)
+
+
+def _runs(text: bytes, n: int) -> np.ndarray:
+    data = _LOWER[np.frombuffer(text, np.uint8)]
     inside = np.concatenate([[False], ~_SPACE[data], [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
@@ -108,22 +115,34 @@ class Segments:
         top = self.top(band)
         return top + self.most_different(top) // 2 + 1 <= MOST_WITH_DELETIONS
 
+    def spare(self, size: int) -> int:
+        """Segments of a set of ``size`` beyond those that a linked larger set can spoil."""
+        return SPARE + self.most_different(size) // SPARE_SHARE
+
     def needed(self, size: int, band: int) -> int:
-        """Segments of which one must match: all differ by one element or more (with deletions, two or more) otherwise."""
+        """Segments in use: with deletions, one of them differs by one element at most; otherwise ``spare`` + 1 are equal."""
         different = self.most_different(size)
-        return different // 2 + 1 if self.with_deletions(band) else different + 1 + SPARE
+        return different // 2 + 1 if self.with_deletions(band) else different + 1 + self.spare(size)
 
-    def signatures(self, elements: np.ndarray) -> np.ndarray:
-        """Signatures of a set in its own band, and in the next one if a partner may lie there."""
-        size = len(elements)
-        if size == 0 or self.most_different(size) == 0:
-            return np.empty(0, np.int64)
-        bands = sorted({self.band(size), self.band(self.largest_partner(size))})
-        return np.unique(np.concatenate([self._in_band(elements, b) for b in bands])).view(np.int64)
+    def signatures(self, elements: np.ndarray) -> tuple[np.ndarray, list[int]]:
+        """Signatures of a set in its own band, and in the next one if a partner may lie there.
 
-    def _in_band(self, elements: np.ndarray, band: int) -> np.ndarray:
+        Even signatures are of an even band. Second, for even and odd ones: how
+        many of the most common a set can do without.
+        """
+        size, spare = len(elements), [0, 0]
+        if size == 0 or self.most_different(size) == 0:
+            return np.empty(0, np.int64), spare
+        found = []
+        for band in sorted({self.band(size), self.band(self.largest_partner(size))}):
+            keys, spare[band % 2] = self._in_band(elements, band)
+            found.append(np.unique(keys & ~np.uint64(1) | np.uint64(band % 2)))
+        return np.concatenate(found).view(np.int64), spare
+
+    def _in_band(self, elements: np.ndarray, band: int) -> tuple[np.ndarray, int]:
         segments = self.needed(self.top(band), band)
         used = self.needed(len(elements), band)  # never more than a larger partner uses
+        spare = self.spare(len(elements) * self.percent // 100)  # what the smallest partner has
         segment = ((elements >> np.uint64(20)) % np.uint64(segments)).astype(np.int64)
         elements, segment = elements[segment < used], segment[segment < used]
         sums = np.zeros(used, np.uint64)
@@ -133,9 +152,10 @@ class Segments:
         keys = _mixed(sums + _mixed(np.arange(used, dtype=np.uint64) + salt))
         if self.with_deletions(band):
             left_out = _mixed(sums[segment] - parts + _mixed(segment.astype(np.uint64) + salt))
-            return np.concatenate([keys, left_out])
-        empty = np.flatnonzero(np.bincount(segment, minlength=used) == 0)
-        return np.delete(keys, empty[:SPARE // 2])
+            return np.concatenate([keys, left_out]), 0
+        # Empty segments are the most common ones.
+        empty = np.flatnonzero(np.bincount(segment, minlength=used) == 0)[:spare]
+        return np.delete(keys, empty), spare - len(empty)
 
 
 def _sketch(elements: np.ndarray) -> np.ndarray:
@@ -151,17 +171,27 @@ def _bucket_counts(elements: np.ndarray) -> np.ndarray:
     return np.bincount((elements >> np.uint64(40)).astype(np.int64) % BUCKETS, minlength=BUCKETS).astype(np.int32)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets reach the threshold, counted on the sets themselves."""
     counts = sets.select("id", "size", "counts")
     apart = F.expr("aggregate(zip_with(l.counts, r.counts, (x, y) -> coalesce(abs(x - y), 0)), 0, (sum, x) -> sum + x)")
     pairs = (pairs.join(counts.alias("l"), F.col("a") == F.col("l.id")).join(counts.alias("r"), F.col("b") == F.col("r.id"))
              .where(apart * (100 + percent) <= (100 - percent) * (F.col("l.size") + F.col("r.size"))).select("a", "b"))
-    left = sets.select(F.col("id").alias("a"), F.col("elements").alias("_of_a"))
-    right = sets.select(F.col("id").alias("b"), F.col("elements").alias("_of_b"))
-    common = F.size(F.array_intersect("_of_a", "_of_b"))
-    rows = pairs.join(left, "a").join(right, "b").withColumn("_common", common)
-    return rows.where(100 * F.col("_common") >= percent * (F.size("_of_a") + F.size("_of_b") - F.col("_common"))).select("a", "b")
+
+    def linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Many pairs in a row have a text in common.
+        elements = lru_cache(maxsize=64)(lambda packed: _runs(zstandard.decompress(packed), n))
+        for batch in batches:
+            keep = []
+            for left, right in zip(batch["of_a"], batch["of_b"]):
+                one, other = elements(bytes(left)), elements(bytes(right))
+                common = len(np.intersect1d(one, other, assume_unique=True))
+                keep.append(100 * common >= percent * (len(one) + len(other) - common))
+            yield batch.loc[keep, ["a", "b"]]
+
+    rows = (pairs.join(sets.select(F.col("id").alias("a"), F.col("packed").alias("of_a")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("packed").alias("of_b")), "b"))
+    return rows.mapInPandas(linked, "a long, b long")
 
 
 def _sketches_allow(percent: int) -> Column:
@@ -185,19 +215,23 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, key: str = "doc_
     def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingles(t, n) for t in batch["text"]]
+            signatures = [segments.signatures(s) for s in sets]
             yield pd.DataFrame({
                 "id": batch["id"], "size": [len(s) for s in sets],
                 "class": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-                "signatures": [segments.signatures(s) for s in sets]})
+                "signatures": [s for s, _ in signatures], "spare": [spare for _, spare in signatures]})
 
-    every = stored(spark, texts.mapInPandas(signed, "id long, size long, class binary, signatures array<long>"), "jaccard-sets")
+    every = stored(spark, texts.mapInPandas(signed, "id long, size long, class binary, signatures array<long>, spare array<int>"), "jaccard-sets")
     classes = every.where("class is not null").groupBy("class").agg(F.min("id").alias("first"))
     firsts = every.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
 
     # Signatures that several classes share; most belong to one text only.
-    same = Window.partitionBy("signature")
-    shared = (firsts.select("id", F.explode("signatures").alias("signature")).withColumn("holding", F.count(F.lit(1)).over(same))
-              .where("holding > 1"))
+    signed_by = firsts.select("id", "spare", F.explode("signatures").alias("signature"))
+    holding = stored(spark, signed_by.groupBy("signature").agg(F.count(F.lit(1)).alias("holding")).where("holding > 1"), "jaccard-holding")
+    common_first = Window.partitionBy("id", F.col("signature") % 2 == 0).orderBy(F.desc("holding"), "signature")
+    shared = (signed_by.join(broadcast_if_small(holding), "signature").withColumn("place", F.row_number().over(common_first))
+              .where(F.col("place") > F.when(F.col("signature") % 2 == 0, F.col("spare")[0]).otherwise(F.col("spare")[1]))
+              .select("id", "signature", "holding"))
     shared = stored(spark, shared, "jaccard-shared")
     ids = stored(spark, shared.groupBy("id").agg(F.sum("holding").alias("known")), "jaccard-candidates")
 
@@ -206,21 +240,21 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, key: str = "doc_
             sets = [shingles(t, n) for t in batch["text"]]
             sketches = np.stack([_sketch(s) for s in sets]) if sets else np.empty((0, SKETCH), np.int64)
             yield pd.DataFrame({"id": batch["id"], "known": batch["known"], "size": [len(s) for s in sets],
-                                "elements": [s.view(np.int64) for s in sets],
+                                "packed": [zstandard.compress((t or "").encode()) for t in batch["text"]],
                                 "counts": [_bucket_counts(s) for s in sets]}
                                | {f"sketch{i}": sketches[:, i] for i in range(SKETCH)})
 
-    layout = "id long, known long, size long, elements array<long>, counts array<int>, " + ", ".join(f"sketch{i} long" for i in range(SKETCH))
+    layout = "id long, known long, size long, packed binary, counts array<int>, " + ", ".join(f"sketch{i} long" for i in range(SKETCH))
     sets = stored(spark, texts.join(broadcast_if_small(ids), "id").mapInPandas(compared, layout), "jaccard-compared")
 
     # The best connected text of each signature is likely near the middle of its group.
     centres = shared.join(ids, "id").groupBy("signature").agg(F.max_by("id", F.struct("known", -F.col("id"))).alias("centre"))
     tries = (shared.join(centres, "signature").where("id <> centre").groupBy("id", "centre").agg(F.count(F.lit(1)).alias("common"))
              .groupBy(F.col("id").alias("a")).agg(F.max_by("centre", F.struct("common", "centre")).alias("b")))
-    facts = sets.drop("elements", "counts", "known")
+    facts = sets.drop("packed", "counts", "known")
     tries = (tries.join(facts.alias("l"), F.col("a") == F.col("l.id")).join(facts.alias("r"), F.col("b") == F.col("r.id"))
              .where(_sketches_allow(percent)).select("a", "b"))
-    links = stored(spark, _verified(tries, sets, percent), "jaccard-links")
+    links = stored(spark, _verified(tries, sets, n, percent), "jaccard-links")
     for last in (False, False, True):
         groups = connected_components(spark, links)
         labelled = (shared.select("id", "signature").join(groups, "id", "left")
@@ -237,7 +271,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, key: str = "doc_
             # One pair for each group still apart: the one with most signatures in common.
             pairs = (pairs.groupBy("of", "a", "b").agg(F.count(F.lit(1)).alias("common"))
                      .groupBy("of").agg(F.max_by(F.struct("a", "b"), F.struct("common", "a", "b")).alias("pair")).select("pair.*"))
-        links = stored(spark, links.union(_verified(pairs, sets, percent)), "jaccard-links")
+        links = stored(spark, links.union(_verified(pairs, sets, n, percent)), "jaccard-links")
 
     groups = connected_components(spark, links)
     classes = (classes.join(groups.withColumnRenamed("id", "first"), "first", "left")
