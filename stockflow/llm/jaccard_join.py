@@ -23,6 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,6 +44,9 @@ SKETCH = 16
 LARGE_SET = 1500
 BUCKETS = 1024
 
+#: Texts whose sets are in memory at once.
+TEXTS_AT_ONCE = 200
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -85,6 +89,13 @@ def _runs(text: bytes, n: int) -> np.ndarray:
     return np.unique(_mixed(runs))
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str | None]]]:
+    """Ids and texts of a few rows at a time."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.column(0)[i:i + TEXTS_AT_ONCE], batch.column(1)[i:i + TEXTS_AT_ONCE].to_pylist()
+
+
 class Segments:
     """How sets are cut into segments for a threshold of ``percent`` / 100."""
 
@@ -212,16 +223,17 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, key: str = "doc_
     segments = Segments(percent)
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
 
-    def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [shingles(t, n) for t in batch["text"]]
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, bodies in _pieces(batches):
+            sets = [shingles(t, n) for t in bodies]
             signatures = [segments.signatures(s) for s in sets]
-            yield pd.DataFrame({
-                "id": batch["id"], "size": [len(s) for s in sets],
-                "class": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-                "signatures": [s for s, _ in signatures], "spare": [spare for _, spare in signatures]})
+            yield pa.RecordBatch.from_pydict({
+                "id": ids, "size": pa.array([len(s) for s in sets], pa.int64()),
+                "class": pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
+                "signatures": pa.array([s for s, _ in signatures], pa.list_(pa.int64())),
+                "spare": pa.array([spare for _, spare in signatures], pa.list_(pa.int32()))})
 
-    every = stored(spark, texts.mapInPandas(signed, "id long, size long, class binary, signatures array<long>, spare array<int>"), "jaccard-sets")
+    every = stored(spark, texts.mapInArrow(signed, "id long, size long, class binary, signatures array<long>, spare array<int>"), "jaccard-sets")
     classes = every.where("class is not null").groupBy("class").agg(F.min("id").alias("first"))
     firsts = every.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
 
@@ -235,23 +247,25 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, key: str = "doc_
     shared = stored(spark, shared, "jaccard-shared")
     ids = stored(spark, shared.groupBy("id").agg(F.sum("holding").alias("known")), "jaccard-candidates")
 
-    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [shingles(t, n) for t in batch["text"]]
-            sketches = np.stack([_sketch(s) for s in sets]) if sets else np.empty((0, SKETCH), np.int64)
-            yield pd.DataFrame({"id": batch["id"], "known": batch["known"], "size": [len(s) for s in sets],
-                                "packed": [zstandard.compress((t or "").encode()) for t in batch["text"]],
-                                "counts": [_bucket_counts(s) for s in sets]}
-                               | {f"sketch{i}": sketches[:, i] for i in range(SKETCH)})
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, bodies in _pieces(batches):
+            sets = [shingles(t, n) for t in bodies]
+            sketches = np.stack([_sketch(s) for s in sets])
+            yield pa.RecordBatch.from_pydict({
+                "id": ids, "size": pa.array([len(s) for s in sets], pa.int64()),
+                "packed": pa.array([zstandard.compress((t or "").encode()) for t in bodies], pa.binary()),
+                "counts": pa.array([_bucket_counts(s) for s in sets], pa.list_(pa.int32()))}
+                | {f"sketch{i}": pa.array(sketches[:, i]) for i in range(SKETCH)})
 
-    layout = "id long, known long, size long, packed binary, counts array<int>, " + ", ".join(f"sketch{i} long" for i in range(SKETCH))
-    sets = stored(spark, texts.join(broadcast_if_small(ids), "id").mapInPandas(compared, layout), "jaccard-compared")
+    layout = "id long, size long, packed binary, counts array<int>, " + ", ".join(f"sketch{i} long" for i in range(SKETCH))
+    chosen = texts.join(broadcast_if_small(ids.select("id")), "id").select("id", "text")
+    sets = stored(spark, chosen.mapInArrow(compared, layout), "jaccard-compared")
 
     # The best connected text of each signature is likely near the middle of its group.
     centres = shared.join(ids, "id").groupBy("signature").agg(F.max_by("id", F.struct("known", -F.col("id"))).alias("centre"))
     tries = (shared.join(centres, "signature").where("id <> centre").groupBy("id", "centre").agg(F.count(F.lit(1)).alias("common"))
              .groupBy(F.col("id").alias("a")).agg(F.max_by("centre", F.struct("common", "centre")).alias("b")))
-    facts = sets.drop("packed", "counts", "known")
+    facts = sets.drop("packed", "counts")
     tries = (tries.join(facts.alias("l"), F.col("a") == F.col("l.id")).join(facts.alias("r"), F.col("b") == F.col("r.id"))
              .where(_sketches_allow(percent)).select("a", "b"))
     links = stored(spark, _verified(tries, sets, n, percent), "jaccard-links")
