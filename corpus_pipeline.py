@@ -44,8 +44,7 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every text, and whether decoding them gives the text back."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    rows = bpe_lexicon.encode_texts(spark, docs.select("doc_id", "source", "text"), vocabulary)
-    rows = bpe_lexicon.decode_ids(spark, rows, vocabulary)
+    rows = bpe_lexicon.round_trip(spark, docs.select("doc_id", "source", "text"), vocabulary)
     return rows.select("doc_id", "source", "token_ids", F.size("token_ids").alias("n_tokens"),
                        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
 

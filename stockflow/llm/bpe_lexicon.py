@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +30,10 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_S
 #: No word holds a space that follows something else than white space, but at its start.
 PIECES = re.compile(r"(?<=\S) ")
 #: Encoded pieces after which a worker begins to forget those it meets no more.
-REMEMBERED = 150_000
-#: Texts whose new words are merged together.
+REMEMBERED = 60_000
+#: Texts whose new words are merged together, and their characters unless one text has more.
 TEXTS_AT_ONCE = 200
+LETTERS_AT_ONCE = 500_000
 #: Words of more bytes are merged on their own, and above LONG_WORD with a heap.
 SHORT_WORD = 32
 LONG_WORD = 200
@@ -282,6 +284,20 @@ class Encoder:
         return ids
 
 
+def _few_at_once(batches: Iterator[pa.Array]) -> Iterator[list[str | None]]:
+    """The texts of all batches in short lists, so that cutting long ones into words stays small."""
+    for batch in batches:
+        few, letters = [], 0
+        for text in (row.as_py() for row in batch):
+            if few and (len(few) == TEXTS_AT_ONCE or letters + len(text or "") > LETTERS_AT_ONCE):
+                yield few
+                few, letters = [], 0
+            few.append(text)
+            letters += len(text or "")
+        if few:
+            yield few
+
+
 def encode_texts(spark: SparkSession, docs: DataFrame, vocabulary: str, text: str = "text",
                  output: str = "token_ids") -> DataFrame:
     """Add ``output``: the token ids of the whole text. Null and empty texts have none; every row stays.
@@ -291,16 +307,42 @@ def encode_texts(spark: SparkSession, docs: DataFrame, vocabulary: str, text: st
     loaded = Vocabulary(vocabulary)
     shared = spark.sparkContext.broadcast((loaded, loaded.lexicon()))  # of the vocabulary's size
 
-    @F.pandas_udf(ArrayType(IntegerType()))
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf(ArrayType(IntegerType()))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(*shared.value)
-        for batch in batches:
-            for i in range(0, len(batch), TEXTS_AT_ONCE):
-                yield pd.Series(encoder.encode(batch.iloc[i:i + TEXTS_AT_ONCE].tolist()), dtype=object)
+        for texts in _few_at_once(batches):
+            yield pa.array(encoder.encode(texts), pa.list_(pa.int32()))
 
     return docs.withColumn(output, encode(F.col(text)))
 
 
+def _text_of(ids: np.ndarray, tokens: dict[int, bytes]) -> str:
+    """The text of token ids; bytes that are no UTF-8 become U+FFFD."""
+    return b"".join(map(tokens.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+
+def round_trip(spark: SparkSession, docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "token_ids",
+               output: str = "decoded") -> DataFrame:
+    """Add the token ids of the whole text and the text decoded from them, as ``encode_texts`` and ``decode_ids`` do.
+
+    One pass does both, so that a task holds the vocabulary once.
+    """
+    loaded = Vocabulary(vocabulary)
+    shared = spark.sparkContext.broadcast((loaded, loaded.lexicon()))  # of the vocabulary's size
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(*shared.value)
+        for texts in _few_at_once(batches):
+            found = encoder.encode(texts)
+            decoded = pa.array([_text_of(row, encoder.vocabulary.bytes) for row in found], pa.string())
+            yield pa.StructArray.from_arrays([pa.array(found, pa.list_(pa.int32())), decoded], ["ids", "decoded"])
+
+    kept = [F.col(f"`{name}`") for name in docs.columns if name not in (ids, output)]
+    return (docs.select(*kept, both(F.col(text)).alias("_round_trip"))
+            .select(*kept, F.col("_round_trip.ids").alias(ids), F.col("_round_trip.decoded").alias(output)))
+
+
 def decode_ids(spark: SparkSession, docs: DataFrame, vocabulary: str, ids: str = "token_ids",
                output: str = "decoded") -> DataFrame:
     """Add ``output``: the text of the token ids, special tokens included; bytes that are no UTF-8 become U+FFFD."""
@@ -308,10 +350,9 @@ def decode_ids(spark: SparkSession, docs: DataFrame, vocabulary: str, ids: str =
 
     @F.pandas_udf(StringType())
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = shared.value.__getitem__
         for batch in batches:
             for i in range(0, len(batch), TEXTS_AT_ONCE):
-                yield pd.Series([b"".join(map(token, row.tolist())).decode("utf-8", "replace") if row is not None else ""
+                yield pd.Series([_text_of(row, shared.value) if row is not None else ""
                                  for row in batch.iloc[i:i + TEXTS_AT_ONCE]], dtype=object)
 
     return docs.withColumn(output, decode(F.col(ids)))

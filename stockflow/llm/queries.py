@@ -130,8 +130,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Token ids of every document, decoded again; by default with the byte-level vocabulary in ``TOKENIZER_DIR``."""
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    rows = bpe_lexicon.encode_texts(spark, _table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary).drop("text")
-    rows = bpe_lexicon.decode_ids(spark, rows, vocabulary)
+    rows = bpe_lexicon.round_trip(spark, _table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
     return rows.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                        _hex_digest(F.array_join(F.col("token_ids").cast("array<string>"), ",")).alias("ids_sha256"),
                        _hex_digest(F.col("decoded")).alias("decoded_sha256"))

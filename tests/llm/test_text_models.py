@@ -97,6 +97,17 @@ def test_bpe_equals_the_library_and_decodes(spark):
         assert row["decoded"] == (text or "")
 
 
+def test_bpe_round_trip_equals_its_two_steps(spark):
+    texts = ["Plain words, again words.", "", None, "naïve 東京 \U0001f600\n\n  x", "<|endoftext|> tail " * 30]
+    table = spark.createDataFrame([(i, t, "other") for i, t in enumerate(texts)], "doc_id long, text string, decoded string")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    steps = bpe_lexicon.decode_ids(spark, bpe_lexicon.encode_texts(spark, table.drop("decoded"), path), path)
+    both = bpe_lexicon.round_trip(spark, table, path)
+    assert both.columns == ["doc_id", "text", "token_ids", "decoded"]
+    assert sorted(both.collect()) == sorted(steps.collect())
+    assert [r["decoded"] for r in both.orderBy("doc_id").collect()] == [t or "" for t in texts]
+
+
 def test_automaton_shares_suffixes_and_keeps_ids():
     words = {w.encode(): i * 3 for i, w in enumerate(["tap", "taps", "top", "tops", "s", "stop"])}
     lexicon = bpe_lexicon.compile_words(words)
