@@ -1,9 +1,12 @@
 """Boilerplate lines: lines that a large share of one site's pages repeat.
 
-For each site, the number of pages holding a line is divided by the site's page
-total, and lines above a ratio are dropped. On average a page has few distinct
-lines, so a site has at most (mean distinct lines per page / ratio) such lines,
-however many pages it has.
+For each site, the number of different texts holding a line is divided by the
+site's number of different texts, and lines above a ratio are dropped. On
+average a page has few distinct lines, so a site has at most (mean distinct
+lines per page / ratio) such lines, however many pages it has.
+
+Copies with small edits are different texts that share most lines. One text of
+those holding a line is its keeper, so that what such copies share stays once.
 """
 
 from __future__ import annotations
@@ -16,38 +19,44 @@ from stockflow.llm.scratch import broadcast_if_small, stored
 
 def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
                       max_ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
-    """Per ``site``, ``lines``: hashes of the lines that over ``max_ratio`` of its pages hold.
+    """Per ``site``, ``lines``: the lines that over ``max_ratio`` of its different texts hold.
 
-    A line must also stand on ``min_pages`` pages at least, so that a site of
-    few pages loses nothing. Blank lines never count; a null site is a site.
+    Each is the hash of the ``line`` and that of its ``keeper``, one of the
+    texts holding it. A line must also stand in ``min_pages`` different texts at
+    least, so that a site of few pages loses nothing. Exact copies count once.
+    Blank lines never count; a null site is a site.
     """
-    pages = docs.select(F.col(site).alias("site"), F.col(text).alias("text"))
-    totals = pages.groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
     hashes = F.array_distinct(F.transform(
-        F.filter(F.split("text", "\n"), lambda line: F.trim(line) != ""), lambda line: F.xxhash64(line)))
-    counts = (pages.select("site", F.explode(hashes).alias("line"))
-              .groupBy("site", "line").agg(F.count(F.lit(1)).alias("holding"))
+        F.filter(F.split(text, "\n"), lambda line: F.trim(line) != ""), lambda line: F.xxhash64(line)))
+    pages = docs.select(F.col(site).alias("site"), F.xxhash64(text).alias("page"), hashes.alias("hashes"))
+    totals = pages.groupBy(F.col("site").alias("_site")).agg(F.count_distinct("page").alias("pages"))
+    counts = (pages.dropDuplicates(["site", "page"]).select("site", "page", F.explode("hashes").alias("line"))
+              .groupBy("site", "line").agg(F.count(F.lit(1)).alias("holding"), F.min("page").alias("keeper"))
               .where(F.col("holding") >= min_pages))
-    totals = totals.withColumnRenamed("site", "_site")
     frequent = (counts.join(totals, F.col("site").eqNullSafe(F.col("_site")))
                 .where(F.col("holding") > max_ratio * F.col("pages")))
-    return frequent.groupBy("site").agg(F.collect_list("line").alias("lines"))
+    return frequent.groupBy("site").agg(F.collect_list(F.struct("line", "keeper")).alias("lines"))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, site: str = "source", text: str = "text",
                      max_ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
     """Remove each site's boilerplate lines from its texts and add ``lines_dropped``.
 
-    Every row stays, with its other columns; a text made only of boilerplate
-    becomes empty, a null text stays null, repeated rows are treated alike.
+    A text that would lose over half of its characters keeps the lines it is
+    the keeper of. Every row stays, with its other columns; another text made
+    only of boilerplate becomes empty, a null text stays null, repeated rows are
+    treated alike.
     """
     frequent = stored(spark, boilerplate_lines(docs, site, text, max_ratio, min_pages), "boilerplate")
     frequent = frequent.select(F.col("site").alias("_site"), F.col("lines").alias("_lines"))
     rows = docs.drop("lines_dropped").join(
         broadcast_if_small(frequent, max_rows=10_000), docs[site].eqNullSafe(F.col("_site")), "left")
     lines = F.split(F.col(text), "\n")
-    kept = F.filter(lines, lambda line: ~F.array_contains(F.col("_lines"), F.xxhash64(line)))
-    rows = rows.withColumn("_kept", F.when(F.col("_lines").isNotNull(), kept))
+    without = lambda found: F.filter(lines, lambda line: ~F.array_contains(found, F.xxhash64(line)))
+    others = F.filter("_lines", lambda found: found["keeper"] != F.xxhash64(text))
+    rows = rows.withColumn("_kept", F.when(F.col("_lines").isNotNull(), without(F.col("_lines.line"))))
+    little = F.char_length(F.array_join("_kept", "\n")) * 2 < F.char_length(text)
+    rows = rows.withColumn("_kept", F.when(little, without(others["line"])).otherwise(F.col("_kept")))
     dropped = F.when(F.col("_kept").isNull(), 0).otherwise(F.size(lines) - F.size("_kept"))
     return (rows.withColumn("lines_dropped", dropped.cast("long"))
             .withColumn(text, F.when(F.col("lines_dropped") > 0, F.array_join("_kept", "\n")).otherwise(F.col(text)))

@@ -126,3 +126,17 @@ def test_boilerplate_lines_by_site(spark):
     assert got[51]["text"] == "menu\ntale 1"  # too few pages to tell
     assert got[70]["text"] is None and got[71]["text"] == "" and got[72]["text"] == ""
     assert got[3]["holding"] == 7
+
+
+def test_copies_of_a_text_are_not_boilerplate(spark):
+    article = [f"line {i} of the article" for i in range(12)]
+    rows = [(i, f"menu\nstory {i}", "a") for i in range(40)]
+    rows += [(100 + i, "\n".join(article), "a") for i in range(20)]
+    # Copies with one edited line each are different texts.
+    edited = [[f"part {i} of the report" if i != j else f"edit {j}" for i in range(12)] for j in range(12)]
+    rows += [(200 + j, "\n".join(lines), "a") for j, lines in enumerate(edited)]
+    got = {r["doc_id"]: r["text"] for r in line_frequency.drop_boilerplate(spark, docs(spark, rows)).collect()}
+    assert got[3] == "story 3"
+    assert all(got[100 + i] == "\n".join(article) for i in range(20))
+    left = [line for j in range(12) for line in got[200 + j].split("\n")]
+    assert sorted(left) == sorted([f"part {i} of the report" for i in range(12)] + [f"edit {j}" for j in range(12)])
