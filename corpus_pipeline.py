@@ -24,7 +24,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the lines that over a tenth of a source's documents repeat."""
+    """Drop the lines that many of a source's documents repeat."""
     rows = line_frequency.drop_boilerplate(spark, docs)
     return rows.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 

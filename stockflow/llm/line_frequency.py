@@ -5,6 +5,9 @@ site's number of different texts, and lines above a ratio are dropped. On
 average a page has few distinct lines, so a site has at most (mean distinct
 lines per page / ratio) such lines, however many pages it has.
 
+Short lines ("Yes.") recur by chance, long ones hardly ever do, so a far lower
+ratio holds for long lines.
+
 Copies with small edits are different texts that share most lines. One text of
 those holding a line is its keeper, so that what such copies share stays once.
 """
@@ -18,43 +21,50 @@ from stockflow.llm.scratch import broadcast_if_small, stored
 
 
 def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
-                      max_ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+                      max_ratio: float = 0.1, min_pages: int = 5,
+                      max_long_ratio: float = 0.001, long_chars: int = 50) -> DataFrame:
     """Per ``site``, ``lines``: the lines that over ``max_ratio`` of its different texts hold.
 
     Each is the hash of the ``line`` and that of its ``keeper``, one of the
-    texts holding it. A line must also stand in ``min_pages`` different texts at
+    texts holding it. For a ``long`` line, of ``long_chars`` characters or more,
+    the ratio is ``max_long_ratio``. A line must also stand in ``min_pages`` different texts at
     least, so that a site of few pages loses nothing. Exact copies count once.
     Blank lines never count; a null site is a site.
     """
     hashes = F.array_distinct(F.transform(
-        F.filter(F.split(text, "\n"), lambda line: F.trim(line) != ""), lambda line: F.xxhash64(line)))
+        F.filter(F.split(text, "\n"), lambda line: F.trim(line) != ""),
+        lambda line: F.struct(F.xxhash64(line).alias("line"), (F.char_length(line) >= long_chars).alias("long"))))
     pages = docs.select(F.col(site).alias("site"), F.xxhash64(text).alias("page"), hashes.alias("hashes"))
     totals = pages.groupBy(F.col("site").alias("_site")).agg(F.count_distinct("page").alias("pages"))
-    counts = (pages.dropDuplicates(["site", "page"]).select("site", "page", F.explode("hashes").alias("line"))
-              .groupBy("site", "line").agg(F.count(F.lit(1)).alias("holding"), F.min("page").alias("keeper"))
+    counts = (pages.dropDuplicates(["site", "page"]).select("site", "page", F.inline("hashes"))
+              .groupBy("site", "line", "long").agg(F.count(F.lit(1)).alias("holding"), F.min("page").alias("keeper"))
               .where(F.col("holding") >= min_pages))
+    ratio = F.when(F.col("long"), max_long_ratio).otherwise(max_ratio)
     frequent = (counts.join(totals, F.col("site").eqNullSafe(F.col("_site")))
-                .where(F.col("holding") > max_ratio * F.col("pages")))
-    return frequent.groupBy("site").agg(F.collect_list(F.struct("line", "keeper")).alias("lines"))
+                .where(F.col("holding") > ratio * F.col("pages")))
+    return frequent.groupBy("site").agg(F.collect_list(F.struct("line", "long", "keeper")).alias("lines"))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, site: str = "source", text: str = "text",
-                     max_ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+                     max_ratio: float = 0.1, min_pages: int = 5,
+                     max_long_ratio: float = 0.001, long_chars: int = 50) -> DataFrame:
     """Remove each site's boilerplate lines from its texts and add ``lines_dropped``.
 
-    A text that would lose over half of its characters keeps the lines it is
-    the keeper of. Every row stays, with its other columns; another text made
+    A text keeps the long lines it is the keeper of, so no passage is lost, and
+    the short ones too if it would lose over half of its characters. Every row stays, with its other columns; another text made
     only of boilerplate becomes empty, a null text stays null, repeated rows are
     treated alike.
     """
-    frequent = stored(spark, boilerplate_lines(docs, site, text, max_ratio, min_pages), "boilerplate")
+    frequent = stored(spark, boilerplate_lines(
+        docs, site, text, max_ratio, min_pages, max_long_ratio, long_chars), "boilerplate")
     frequent = frequent.select(F.col("site").alias("_site"), F.col("lines").alias("_lines"))
     rows = docs.drop("lines_dropped").join(
-        broadcast_if_small(frequent, max_rows=10_000), docs[site].eqNullSafe(F.col("_site")), "left")
+        broadcast_if_small(frequent, max_rows=1_000), docs[site].eqNullSafe(F.col("_site")), "left")
     lines = F.split(F.col(text), "\n")
     without = lambda found: F.filter(lines, lambda line: ~F.array_contains(found, F.xxhash64(line)))
     others = F.filter("_lines", lambda found: found["keeper"] != F.xxhash64(text))
-    rows = rows.withColumn("_kept", F.when(F.col("_lines").isNotNull(), without(F.col("_lines.line"))))
+    most = F.filter("_lines", lambda found: ~found["long"] | (found["keeper"] != F.xxhash64(text)))
+    rows = rows.withColumn("_kept", F.when(F.col("_lines").isNotNull(), without(most["line"])))
     little = F.char_length(F.array_join("_kept", "\n")) * 2 < F.char_length(text)
     rows = rows.withColumn("_kept", F.when(little, without(others["line"])).otherwise(F.col("_kept")))
     dropped = F.when(F.col("_kept").isNull(), 0).otherwise(F.size(lines) - F.size("_kept"))

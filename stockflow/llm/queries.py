@@ -85,7 +85,7 @@ def personal_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that over a tenth of its source's documents repeat."""
+    """Every document without the lines that many of its source's documents repeat."""
     docs = _table(spark, data_dir, "documents")
     return line_frequency.drop_boilerplate(spark, docs).select("doc_id", "source", "text", "lines_dropped")
 

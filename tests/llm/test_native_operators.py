@@ -140,3 +140,14 @@ def test_copies_of_a_text_are_not_boilerplate(spark):
     assert all(got[100 + i] == "\n".join(article) for i in range(20))
     left = [line for j in range(12) for line in got[200 + j].split("\n")]
     assert sorted(left) == sorted([f"part {i} of the report" for i in range(12)] + [f"edit {j}" for j in range(12)])
+
+
+def test_long_passages_on_few_pages_stay_once(spark):
+    passage = "This passage stands word for word in six of many stories."
+    rows = [(i, f"Yes.\nstory {i}\nend {i}" if i % 20 else f"story {i} has its own words\nYes.\n{passage}\nend {i} has its own words, too", "a")
+            for i in range(120)]
+    rows += [(200 + i, f"tale {i}", "a") for i in range(1200)]
+    got = {r["doc_id"]: r["text"] for r in line_frequency.drop_boilerplate(spark, docs(spark, rows)).collect()}
+    assert sum(passage in text for text in got.values()) == 1
+    assert sum("Yes." in text for text in got.values()) == 120
+    assert all(f"story {i}" in got[i] and f"end {i}" in got[i] for i in range(120))
