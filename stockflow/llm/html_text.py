@@ -4,8 +4,9 @@ Markup is stripped so that every block element becomes one line; boilerplate
 elements leave empty lines. The lengths of a sliding window of lines are
 summed: where the sum rises from nothing the text surges, where it falls back
 to nothing it dives, and the lines between are kept. In a page that marks its
-article, every such stretch of the article is text. Elsewhere stretches that
-are short beside the longest one are left out, as are lines made of links.
+article, every such stretch of the article is text. Elsewhere a stretch without
+running text is left out when it is short beside the longest one, as are lines
+made of links.
 """
 
 from __future__ import annotations
@@ -36,6 +37,14 @@ MARKS = re.compile(
     r"""disclaimer|comments?|commentlist|respond|replies|disqus|related|recommended|share|sharing|social|newsletter|"""
     r"""subscribe|popup|modal|masthead|site-header|complementary|contentinfo)(?![a-z0-9])""", re.IGNORECASE)
 
+#: The end of a sentence, with closing quotes and brackets.
+SENTENCE_END = re.compile(r"""[.!?\u2026\u3002\uff01\uff1f\u061f\u0964]["'\u2019\u201c\u201d\u00bb\u300d)\]]*$""")
+
+
+def is_running(text: str, plain: int, least: int = 60) -> bool:
+    """Whether a line is running text: mostly outside links, and a sentence or at least ``least`` characters."""
+    return plain * 2 >= len(text) > 0 and (plain >= least or SENTENCE_END.search(text) is not None)
+
 
 def text_lines(page: str) -> tuple[list[tuple[str, int]], bool]:
     """Lines of a page as (text, length of the text outside links), and whether an article was marked.
@@ -123,7 +132,8 @@ def main_text(page: str | None, window: int = 3, min_share: float = 0.1) -> str:
             surge = None
     sums = [sum(lengths[a:b]) for a, b in stretches]
     least = 0 if marked else min_share * max(sums, default=0)
-    kept = [text for (a, b), length in zip(stretches, sums, strict=True) if length >= least
+    kept = [text for (a, b), length in zip(stretches, sums, strict=True)
+            if length >= least or any(is_running(*line) for line in lines[a:b])
             for text, _ in lines[a:b] if text]
     return "\n".join(kept)
 

@@ -27,6 +27,14 @@ def test_main_text_without_an_article():
     assert text.count("\n") == 4 and text.startswith("words of") and "Link" not in text and "rights" not in text
 
 
+def test_last_paragraphs_of_a_long_page_after_an_aside():
+    story = "".join(f"<p>{'words of the story ' * 8}{i}</p>" for i in range(200))
+    aside = "<aside>" + "<p>Buy this now.</p>" * 6 + "</aside>"
+    end = "<p>So they all went home.</p><p>The end</p>"
+    text = html_text.main_text(f"<body><div>{story}{aside}{end}</div>{aside}<div>All rights reserved</div></body>")
+    assert text.endswith("199\nSo they all went home.\nThe end") and text.count("\n") == 201 and "Buy" not in text
+
+
 @pytest.mark.parametrize("page", [None, "", "<", "<p", "<!-- open", "<script>never closed", "<div class='x", "plain"])
 def test_main_text_of_broken_pages(page):
     assert html_text.main_text(page) in ("", "plain", "<", "<p", "<div class='x")
