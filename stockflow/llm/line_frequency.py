@@ -23,10 +23,10 @@ from stockflow.llm.scratch import broadcast_if_small, stored
 def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
                       max_ratio: float = 0.1, min_pages: int = 5,
                       max_long_ratio: float = 0.001, long_chars: int = 50) -> DataFrame:
-    """Per ``site``, ``lines``: the lines that over ``max_ratio`` of its different texts hold.
+    """Per ``site``, ``lines``: hashes of the lines that over ``max_ratio`` of its different texts hold.
 
-    Each is the hash of the ``line`` and that of its ``keeper``, one of the
-    texts holding it. For a ``long`` line, of ``long_chars`` characters or more,
+    ``keepers`` has a hash of each line with its keeper, one of the texts
+    holding it. For a long line, of ``long_chars`` characters or more,
     the ratio is ``max_long_ratio``. A line must also stand in ``min_pages`` different texts at
     least, so that a site of few pages loses nothing. Exact copies count once.
     Blank lines never count; a null site is a site.
@@ -42,7 +42,8 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
     ratio = F.when(F.col("long"), max_long_ratio).otherwise(max_ratio)
     frequent = (counts.join(totals, F.col("site").eqNullSafe(F.col("_site")))
                 .where(F.col("holding") > ratio * F.col("pages")))
-    return frequent.groupBy("site").agg(F.collect_list(F.struct("line", "long", "keeper")).alias("lines"))
+    return frequent.groupBy("site").agg(
+        F.collect_list("line").alias("lines"), F.collect_list(F.xxhash64("line", "keeper")).alias("keepers"))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, site: str = "source", text: str = "text",
@@ -57,17 +58,19 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, site: str = "source",
     """
     frequent = stored(spark, boilerplate_lines(
         docs, site, text, max_ratio, min_pages, max_long_ratio, long_chars), "boilerplate")
-    frequent = frequent.select(F.col("site").alias("_site"), F.col("lines").alias("_lines"))
+    frequent = frequent.select(F.col("site").alias("_site"), F.col("lines").alias("_lines"), F.col("keepers").alias("_keepers"))
     rows = docs.drop("lines_dropped").join(
         broadcast_if_small(frequent, max_rows=1_000), docs[site].eqNullSafe(F.col("_site")), "left")
     lines = F.split(F.col(text), "\n")
-    without = lambda found: F.filter(lines, lambda line: ~F.array_contains(found, F.xxhash64(line)))
-    others = F.filter("_lines", lambda found: found["keeper"] != F.xxhash64(text))
-    most = F.filter("_lines", lambda found: ~found["long"] | (found["keeper"] != F.xxhash64(text)))
-    rows = rows.withColumn("_kept", F.when(F.col("_lines").isNotNull(), without(most["line"])))
+    # The text is hashed only for the few lines that are boilerplate.
+    rare = lambda line: ~F.array_contains("_lines", F.xxhash64(line))
+    own = lambda line: F.array_contains("_keepers", F.xxhash64(F.xxhash64(line), F.xxhash64(text)))
+    kept = F.filter(lines, lambda line: rare(line) | ((F.char_length(line) >= long_chars) & own(line)))
+    rows = rows.withColumn("_kept", F.when(F.col("_lines").isNotNull(), kept))
     little = F.char_length(F.array_join("_kept", "\n")) * 2 < F.char_length(text)
-    rows = rows.withColumn("_kept", F.when(little, without(others["line"])).otherwise(F.col("_kept")))
+    rows = rows.withColumn("_kept", F.when(little, F.filter(lines, lambda line: rare(line) | own(line)))
+                           .otherwise(F.col("_kept")))
     dropped = F.when(F.col("_kept").isNull(), 0).otherwise(F.size(lines) - F.size("_kept"))
     return (rows.withColumn("lines_dropped", dropped.cast("long"))
             .withColumn(text, F.when(F.col("lines_dropped") > 0, F.array_join("_kept", "\n")).otherwise(F.col(text)))
-            .drop("_site", "_lines", "_kept"))
+            .drop("_site", "_lines", "_keepers", "_kept"))
