@@ -13,6 +13,7 @@ from stockflow.llm import (
     identifiers,
     jaccard_join,
     line_frequency,
+    sharding,
     source_mix,
     topk_search,
     toxicity,
@@ -134,3 +135,13 @@ def encoded_documents(spark: SparkSession, data_dir: str, vocabulary: str | None
     return rows.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                        _hex_digest(F.array_join(F.col("token_ids").cast("array<string>"), ",")).alias("ids_sha256"),
                        _hex_digest(F.col("decoded")).alias("decoded_sha256"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
+    """The shard of nearly equal bytes that every document goes to, and its place there."""
+    docs = _table(spark, data_dir, "documents").select(
+        "doc_id", "text", sharding.row_bytes(F.col("text")).alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
+    return sharding.deal_to_shards(spark, docs, shards).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
