@@ -79,10 +79,18 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on whatever file system the path names."""
+    """Whether a file or folder exists, on whatever file system the path names; ``*`` stands for any name."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.globStatus(hpath)) if "*" in path else bool(fs.exists(hpath))
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder if it is absent, on whatever file system the path names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+    return path
 
 
 def ensure_utc(spark: SparkSession) -> None:

@@ -110,3 +110,20 @@ def jdbc_batch_writer(url: str, table: str, columns: Sequence[str], *,
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_jdbc(batch.select(*columns), url, table, batch_size=batch_size, properties=properties)
     return handle
+
+
+#: Partitions of a topic; records of one key always share one.
+TOPIC_PARTITIONS = 8
+
+
+def topic_batch(df: DataFrame, topic: str, columns: Sequence[str], key: str = "product_id", time_col: str = "_rowtime",
+                partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+    """Rows as records of a message log: ``topic``, ``partition``, text ``key``, JSON ``value`` and ``timestamp``.
+
+    Times inside the value are epoch milliseconds.
+    """
+    times = {f.name for f in df.schema if f.dataType.typeName().startswith("timestamp")}
+    value = [(F.floor(F.unix_micros(c) / 1000) if c in times else F.col(c)).alias(c) for c in columns]
+    return df.select(F.lit(topic).alias("topic"), F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int").alias("partition"),
+                     F.col(key).cast("string").alias("key"), F.to_json(F.struct(*value)).alias("value"),
+                     F.col(time_col).alias("timestamp"))

@@ -1,6 +1,6 @@
-"""Out-of-stock alerts as a long-running stream with bounded state.
+"""Out-of-stock alerts kept step by step, with bounded state.
 
-The job reads the ledger stream and keeps, per product, the stock balance
+Each step takes a batch of ledger movements and keeps, per product, the stock balance
 and the totals of its open demand windows. A movement is applied only once
 the watermark (largest record time seen minus the allowed delay) has passed
 its record time, so every movement that can still arrive is in place and the
@@ -20,12 +20,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from stockflow.functions.scalar import reorder_quantity
 from stockflow.operators import inventory as inv
 from stockflow.operators.temporal import explode_windows, running_total
-from stockflow.streaming.stages import _start, movements_stream
 
 WINDOW_SECONDS = 180
 ADVANCE_SECONDS = 60
@@ -177,23 +175,6 @@ def apply_movements(moves: DataFrame, batch_id: int, state: AlertState, out_dir:
     state.write(batch_id, new_balance, new_windows, rest, None if final else wm)
 
 
-def alerts_stream(spark: SparkSession, sales_dir: str, purchases_dir: str, out_dir: str, state_dir: str,
-                  checkpoint: str, *, watermark_seconds: int = 3600,
-                  max_files_per_trigger: int | None = None, changelog_dir: str | None = None) -> StreamingQuery:
-    """Run the alert job over the enriched streams (ledger built on the fly).
-
-    A micro-batch should take whole upstream batches (each spans a range of
-    record times), so by default it takes every file available.
-    """
-    moves = movements_stream(spark, sales_dir, purchases_dir, max_files_per_trigger=max_files_per_trigger)
-    state = AlertState(spark, state_dir)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_movements(batch, batch_id, state, out_dir, watermark_seconds, changelog_dir=changelog_dir)
-
-    return _start(moves, checkpoint, handler=handle, name="out_of_stock_alerts")
-
-
 def flush_alerts(spark: SparkSession, out_dir: str, state_dir: str, changelog_dir: str | None = None) -> None:
     """At the end of a finite input, apply every pending movement."""
     state = AlertState(spark, state_dir)

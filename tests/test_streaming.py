@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from compare import assert_same, duck, spark_rows
 from stockflow.operators import inventory as inv
-from stockflow.plans import streams
+from stockflow.plans import enrichment, stock, streams
 from stockflow.sources.streams import read_stream
 from stockflow.streaming import alerts as alert_job
-from stockflow.streaming import push, stages
+from stockflow.streaming import ledger, push, stages
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2025, 9, 1, tzinfo=UTC)
@@ -74,53 +74,78 @@ def test_window_state_is_bounded_by_the_watermark(spark):
     assert pending.where(F.unix_micros("_rowtime") <= F.lit(wm)).count() == 0
 
 
-def test_stock_stream_restart_keeps_totals_exact(spark, sf_small):
-    from stockflow.plans.enrichment import purchases_enriched_full, sales_enriched_full
-
-    work = tempfile.mkdtemp(prefix="stock-")
-    sales = sales_enriched_full(spark, sf_small).withColumn("_batch", F.lit(0).cast("long"))
-    purchases = purchases_enriched_full(spark, sf_small).withColumn("_batch", F.lit(0).cast("long"))
-    half = sales.approxQuantile("_seq", [0.5], 0.0)[0]
-    sales.where(F.col("_seq") <= half).write.parquet(os.path.join(work, "s", "batch_id=0"))
-    purchases.write.parquet(os.path.join(work, "p", "batch_id=0"))
-    run = lambda: stages.run(stages.stock_stream(spark, os.path.join(work, "s"), os.path.join(work, "p"),
-                                                 os.path.join(work, "stock"), os.path.join(work, "ckpt")))
-    run()
-    second = sales.where(F.col("_seq") > half).withColumn("_batch", F.lit(1).cast("long"))
-    second.write.parquet(os.path.join(work, "s", "batch_id=1"))
-    # The same upstream batch delivered again (a retry) must not count twice.
-    second.write.parquet(os.path.join(work, "s", "batch_id=1b"))
-    run()
-    got = spark_rows(stages.read_stock(spark, os.path.join(work, "stock")))
-    want = spark_rows(inv.current_stock(inv.supply_and_demand(sales_enriched_full(spark, sf_small),
-                                                              purchases_enriched_full(spark, sf_small))))
-    assert got == want
-
-
-def test_stock_counts_purchases_far_behind_the_sales(spark):
-    """Sales 2,000 upstream batches ahead of the purchases, and six hours later in record time."""
-    work = tempfile.mkdtemp(prefix="stock-")
-
-    def deliver(kind, batch, line, quantity, hour):
-        schema = stages.enriched_schema(spark, kind)
-        given = {"product_id": 7, "order_details_id": line, "product_qty": quantity, "_seq": line, "_batch": batch,
-                 "_rowtime": T0 + dt.timedelta(hours=hour)}
-        row = tuple(given.get(f) for f in spark.createDataFrame([], schema).columns)
-        spark.createDataFrame([row], schema).write.parquet(os.path.join(work, kind, f"batch_id={batch}"))
-
-    def run():
-        stages.run(stages.stock_stream(spark, os.path.join(work, "sales"), os.path.join(work, "purchases"),
-                                       os.path.join(work, "stock"), os.path.join(work, "ckpt")))
-
-    deliver("sales", 0, 1, 2, 0)
-    deliver("purchases", 0, 2, 100, 0)
-    run()
-    deliver("sales", 2000, 3, 3, 7)
-    run()
-    deliver("sales", 2001, 4, 0, 7)
-    deliver("purchases", 10, 5, 100, 1)
-    run()
-    assert spark_rows(stages.read_stock(spark, os.path.join(work, "stock"))) == [(7, 195)]
+DAY = 86400
+ORDERS = ("sales_orders", "sales_order_details", "purchase_orders", "purchase_order_details")
+FEEDS = ("customer_changes", "supplier_changes", "product_changes")
+
+
+def _run_stages(spark, work: str, **options):
+    """All stages until their input is read, each from its own checkpoint."""
+    at = lambda *names: os.path.join(work, *names)
+    sources = {t: at("capture", t) for t in (*ORDERS, *FEEDS)}
+    for kind in ("sales", "purchases"):
+        stages.run(stages.enrich_stream(spark, kind, sources, at(kind), at("ckpt", kind), part_seconds=DAY))
+    stages.run(ledger.ledger_stream(spark, at("sales"), at("purchases"), at("stock"), at("ckpt", "stock"),
+                                    part_seconds=DAY, **options))
+
+
+def test_rows_hours_late_count_exactly_once(spark, sf_small):
+    """An afternoon of orders and lines, and what names some of their customers and products, comes days late."""
+    work = tempfile.mkdtemp(prefix="late-")
+    hours = (F.col("_rowtime") >= "2025-09-04 12:00:00") & (F.col("_rowtime") < "2025-09-04 18:00:00")
+    new_keys = F.col("op").isin("r", "c") & (F.col("key.id") % 5 == 0)
+    for late in (False, True):
+        for table in (*ORDERS, *FEEDS):
+            rows = spark.read.parquet(os.path.join(sf_small, f"{table}.parquet"))
+            held = new_keys if table in FEEDS else hours
+            rows.where(held if late else ~held).write.mode("append").parquet(os.path.join(work, "capture", table))
+        if late:  # some timely rows are delivered again, too
+            again = spark.read.parquet(os.path.join(sf_small, "sales_order_details.parquet")).where("id % 7 = 0")
+            again.write.mode("append").parquet(os.path.join(work, "capture", "sales_order_details"))
+        _run_stages(spark, work, topics=True)
+    tables = ledger.finish(spark, os.path.join(work, "sales"), os.path.join(work, "purchases"), os.path.join(work, "stock"),
+                           topics=True, part_seconds=DAY)
+    con = duck(sf_small)
+    assert_same(tables.stock(), con, stock.CURRENT_STOCK_SQL)
+    assert_same(tables.changelog().select("product_id", "_kind", "order_details_id", "_rowtime", "stock_level"), con,
+                stock.STOCK_CHANGELOG_SQL)
+    demand = inv.with_window_labels(tables.demand()).withColumn("rowkey", F.col("product_id"))
+    assert_same(demand.select(stock.hopping_demand(spark, sf_small).columns), con, stock.HOPPING_DEMAND_SQL)
+    assert_same(stages.enriched_store(spark, "sales", os.path.join(work, "sales")).read().select(inv.SALES_ENRICHED_COLUMNS),
+                con, enrichment.SALES_ENRICHED_SQL)
+    # One product's stock comes from the stored balances alone, and each record is sent once.
+    assert spark_rows(tables.stock(17)) == spark_rows(tables.stock().where("product_id = 17"))
+    sent = {r["topic"]: r["count"] for r in tables.records().groupBy("topic").count().collect()}
+    assert sent["dc_current_stock"] == sent["dc_product_supply_and_demand"] == tables.changelog().count()
+    assert sent["dc_product_demand_last_3mins"] == 3 * sent["dc_sales_enriched"]
+
+
+def test_a_retried_batch_changes_nothing(spark):
+    rows = _random_ledger(5)
+    arrival = sorted(rows, key=lambda r: r[4])
+    tables = ledger.StockTables(spark, tempfile.mkdtemp(prefix="retry-"), part_seconds=600)
+    for batch_id in (0, 1, 1, 2, 3, 3):
+        new = tables.ledger.add(spark.createDataFrame(arrival[batch_id * 100:(batch_id + 1) * 100 + 30], MOVES), batch_id)
+        tables.update(sorted({r["part"] for r in new.select("part").distinct().collect()}))
+    movements = spark.createDataFrame(rows, MOVES)
+    assert spark_rows(tables.stock()) == spark_rows(inv.current_stock(movements))
+    columns = ["product_id", "_kind", "order_details_id", "stock_level"]
+    assert spark_rows(tables.changelog().select(columns)) == spark_rows(inv.stock_changelog(movements).select(columns))
+
+
+def test_alerts_wait_for_the_watermark_and_are_sent_once(spark):
+    tables = ledger.StockTables(spark, tempfile.mkdtemp(prefix="alerts-"), part_seconds=600)
+    at = lambda minutes: int((T0 + dt.timedelta(minutes=minutes)).timestamp() * 1_000_000)
+    batches = [[(1, -6, 1, 1, T0, 1), (1, -1, 1, 2, T0 + dt.timedelta(minutes=50), 2)],
+               [(1, -2, 1, 3, T0 + dt.timedelta(minutes=1), 3)]]  # far behind the watermark by now
+    since = None
+    for batch_id, (rows, until) in enumerate(zip(batches, (at(30), at(60)), strict=True)):
+        new = tables.ledger.add(spark.createDataFrame(rows, MOVES), batch_id)
+        tables.update(sorted({r["part"] for r in new.select("part").distinct().collect()}))
+        tables.send(new, batch_id, since, until)
+        since = until
+    sent = {(r["order_details_id"], r["stock_level"]) for r in tables.alerts().collect()}
+    assert sent == {(1, -6), (3, -8), (2, -9)} and tables.alerts().count() == 9
 
 
 def test_late_movements_change_the_balance_of_the_alert_job(spark):
