@@ -151,44 +151,3 @@ def version_history(changes: DataFrame, fields: Sequence[str], key: Column | str
             F.col("valid_to").isNull().alias("is_current"),
         )
     )
-
-
-def merge_history(stored: DataFrame | None, changes: DataFrame, fields: Sequence[str],
-                  key: Column | str = "key.id") -> DataFrame:
-    """Merge new changes into a stored type-2 history.
-
-    Only keys touched by ``changes`` are recomputed: their stored versions are
-    re-opened as change rows, unioned with the new changes (deduplicated by
-    ``version_seq``, so re-running on the same input changes nothing) and
-    re-derived; untouched keys pass through unchanged.
-    """
-    key = F.col(key) if isinstance(key, str) else key
-    fresh = changes.select(key.alias("id"), "op", "_rowtime", "_seq",
-                           *[F.col("after").getField(f).alias(f) for f in fields])
-    if stored is None:
-        merged_rows = fresh
-        untouched = None
-    else:
-        touched = fresh.select("id").distinct()
-        old = stored.join(touched, "id", "left_semi")
-        untouched = stored.join(touched, "id", "left_anti")
-        # A stored row whose valid_to has no matching change left a delete behind it.
-        reopened = old.select("id", F.lit("u").alias("op"), F.col("valid_from").alias("_rowtime"),
-                              F.col("version_seq").alias("_seq"), *fields)
-        closers = old.where(F.col("valid_to").isNotNull()).select(
-            "id", F.lit("d").alias("op"), F.col("valid_to").alias("_rowtime"),
-            F.lit(None).cast("long").alias("_seq"), *[F.lit(None).alias(f) for f in fields])
-        merged_rows = reopened.unionByName(fresh).dropDuplicates(["id", "_seq"])
-        # Keep implied closing deletes only where no real change sits at that time.
-        merged_rows = merged_rows.unionByName(
-            closers.join(merged_rows.select("id", "_rowtime").distinct(), ["id", "_rowtime"], "left_anti"))
-    w = Window.partitionBy("id").orderBy("_rowtime", F.col("_seq").asc_nulls_last())
-    derived = (
-        merged_rows.withColumn("valid_to", F.lead("_rowtime").over(w))
-        .where(F.col("op") != "d")
-        .select("id", F.col("_seq").alias("version_seq"), F.col("_rowtime").alias("valid_from"),
-                "valid_to", *fields)
-    )
-    if untouched is not None:
-        derived = derived.unionByName(untouched.select(derived.columns))
-    return derived

@@ -210,10 +210,11 @@ def _join_as_of_broadcast(facts: DataFrame, versions: DataFrame, *, fact_key: st
 
 
 def running_total(df: DataFrame, key: str, value: str, order: Sequence[str], out: str,
-                  time_col: str = "_rowtime", bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+                  time_col: str = "_rowtime", bucket_seconds: int = BUCKET_SECONDS, out_type: str = "long") -> DataFrame:
     """Add ``out``: the sum of ``value`` (nulls skipped, 0 before any value)
     over the rows of the same ``key`` up to and including this one, in
-    ``order``. ``order`` must start with ``time_col``.
+    ``order``. ``order`` must start with ``time_col``. Amounts of money need a
+    decimal ``out_type``.
 
     Plan: a local running sum per (key, time bucket), plus the total of all
     earlier buckets of that key, which comes from a small per-bucket aggregate.
@@ -232,7 +233,7 @@ def running_total(df: DataFrame, key: str, value: str, order: Sequence[str], out
     offsets = totals.select(key, "_rt_b",
                             F.coalesce(F.sum("_rt_tot").over(w_prev), F.lit(0)).alias("_rt_off"))
     return (local.join(offsets, [key, "_rt_b"], "inner")
-            .withColumn(out, (F.col("_rt_local") + F.col("_rt_off")).cast("long"))
+            .withColumn(out, (F.col("_rt_local") + F.col("_rt_off")).cast(out_type))
             .drop("_rt_b", "_rt_local", "_rt_off"))
 
 

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from stockflow.operators import cdc
 from stockflow.operators import inventory as inv
+from stockflow.session import new_work_dir
 from stockflow.sources.tables import Tables
+from stockflow.streaming.dimensions import DimensionStore, captured_changes
 
 FEEDS = ("product_changes", "customer_changes", "supplier_changes")
 DIMENSION_FIELDS = {
@@ -99,10 +101,14 @@ def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.version_history(changes, inv.PRODUCT_FIELDS)
 
 
-def customer_history(spark: SparkSession, data_dir: str, stored: DataFrame | None = None) -> DataFrame:
-    """Type-2 history of customers, merged into ``stored`` when one is given."""
-    changes = cdc.system_of_record(_feed(spark, data_dir, "customer_changes"))
-    return cdc.merge_history(stored, changes, inv.CUSTOMER_FIELDS)
+def customer_history(spark: SparkSession, data_dir: str, folder: str | None = None, batch_id: int = 0) -> DataFrame:
+    """Type-2 history of customers, merged into the dimension store under ``folder`` (by default a new one).
+
+    Later loads into one folder count ``batch_id`` up.
+    """
+    store = DimensionStore(spark, folder or new_work_dir(spark, "customer-history"))
+    store.merge(captured_changes(_feed(spark, data_dir, "customer_changes"), "customer_changes"), batch_id)
+    return store.versions("customers")
 
 
 def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from stockflow.operators import inventory as inv
 from stockflow.operators import replenish as rp
 from stockflow.plans.stock import OUT_OF_STOCK_EVENTS_SQL, out_of_stock_alerts
 from stockflow.session import new_work_dir
-from stockflow.sources.sinks import write_table
+from stockflow.sources.sinks import write_inbox_files, write_table
+from stockflow.sources.streams import read_stream
 from stockflow.sources.tables import Tables
+from stockflow.streaming.stages import _start, run
 
 #: Cycles at or below this one count as already read and planned by the drain job.
 PROCESSED_THROUGH_CYCLE = 120960
@@ -99,6 +102,25 @@ def alerts_as_inbox(alerts: DataFrame) -> DataFrame:
     return alerts.select(*rp.INBOX_COLUMNS, rp.poll_cycle("_rowtime").alias("cycle"))
 
 
+def deliver_alerts(spark: SparkSession, alerts_dir: str, inbox: str, checkpoint: str) -> StreamingQuery:
+    """Deliver every alert written to ``alerts_dir`` into the inbox, a table kept as files.
+
+    The checkpoint marks what has been delivered; only a delivery that failed
+    midway is repeated.
+    """
+    alerts = read_stream(spark, alerts_dir, spark.read.parquet(alerts_dir).schema)
+    return _start(alerts, checkpoint, handler=lambda batch, _: write_inbox_files(batch, inbox, rp.INBOX_COLUMNS), name="inbox")
+
+
+def inbox_delivery_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inbox after the delivery of all out-of-stock alerts."""
+    work = new_work_dir(spark, "inbox-files")
+    alerts, inbox = os.path.join(work, "alerts"), os.path.join(work, "inbox")
+    write_table(out_of_stock_alerts(spark, data_dir), alerts)
+    run(deliver_alerts(spark, alerts, inbox, os.path.join(work, "checkpoint")))
+    return spark.read.parquet(inbox)
+
+
 def replenish_from_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: order streams and change feeds to alerts, inbox polls and planned lines.
 
@@ -212,3 +234,19 @@ FROM ({_plan_sql(f'''
          END AS cycle
   FROM ({_ALERTS_INBOX_SQL})''')}) WHERE ordered
 """
+
+INBOX_DELIVERY_FILES_SQL = f"""
+SELECT product_id, window_start_time, window_end_time, stock_level, demand_last_3mins, quantity_to_purchase
+FROM ({OUT_OF_STOCK_EVENTS_SQL})
+"""
+
+PURCHASE_ORDER_BOOK_SQL = f"""
+WITH o AS (SELECT DISTINCT ON (id) id, supplier_id, order_date, false AS planned FROM purchase_orders
+           UNION ALL SELECT id, supplier_id, order_date, true FROM ({REPLENISHMENT_ORDERS_SQL})),
+l AS (SELECT * FROM (SELECT DISTINCT ON (id) purchase_order_id, quantity, cost FROM purchase_order_details)
+      UNION ALL SELECT purchase_order_id, quantity, cost FROM ({REPLENISHMENT_ORDER_LINES_SQL}))
+SELECT id, any_value(planned) AS planned, any_value(supplier_id) AS supplier_id, any_value(order_date) AS order_date,
+       count(purchase_order_id) AS line_count, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units,
+       CAST(coalesce(sum(quantity * cost), 0) AS DECIMAL(38,2)) AS amount
+FROM o LEFT JOIN l ON purchase_order_id = id GROUP BY id
+"""

@@ -112,6 +112,15 @@ def jdbc_batch_writer(url: str, table: str, columns: Sequence[str], *,
     return handle
 
 
+def write_inbox_files(df: DataFrame, path: str, columns: Sequence[str], *, batch_size: int = JDBC_BATCH_SIZE) -> None:
+    """The database sink's rules for a table kept as files: create it if absent, then plain inserts.
+
+    Each file is one insert of at most ``batch_size`` rows. Rows already there
+    are never touched; a retried delivery adds copies but loses nothing.
+    """
+    df.select(*columns).write.mode("append").option("maxRecordsPerFile", batch_size).parquet(path)
+
+
 #: Partitions of a topic; records of one key always share one.
 TOPIC_PARTITIONS = 8
 

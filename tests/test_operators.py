@@ -210,23 +210,6 @@ def test_latest_by_key_and_history(spark):
     assert [(r.id, r.name) for r in marked] == [(2, "X")]
 
 
-def test_merge_history_is_incremental_and_idempotent(spark, sf_small):
-    from stockflow.sources.tables import Tables
-
-    changes = cdc.system_of_record(Tables(spark, sf_small).customer_changes)
-    full = cdc.merge_history(None, changes, inv.CUSTOMER_FIELDS)
-    cut = changes.approxQuantile("_seq", [0.5], 0.0)[0]
-    first = cdc.merge_history(None, changes.where(F.col("_seq") <= cut), inv.CUSTOMER_FIELDS)
-    merged = cdc.merge_history(first, changes.where(F.col("_seq") > cut), inv.CUSTOMER_FIELDS)
-    again = cdc.merge_history(merged, changes, inv.CUSTOMER_FIELDS)
-    def rows(df):
-        return sorted(tuple(r) for r in df.select(full.columns).collect())
-
-    want = rows(full)
-    assert rows(merged) == want
-    assert rows(again) == want
-
-
 def test_broadcast_check_counts_text_bytes(spark, monkeypatch):
     from stockflow.operators import temporal
 

@@ -125,8 +125,7 @@ def test_a_retried_batch_changes_nothing(spark):
     arrival = sorted(rows, key=lambda r: r[4])
     tables = ledger.StockTables(spark, tempfile.mkdtemp(prefix="retry-"), part_seconds=600)
     for batch_id in (0, 1, 1, 2, 3, 3):
-        new = tables.ledger.add(spark.createDataFrame(arrival[batch_id * 100:(batch_id + 1) * 100 + 30], MOVES), batch_id)
-        tables.update(sorted({r["part"] for r in new.select("part").distinct().collect()}))
+        tables.append(spark.createDataFrame(arrival[batch_id * 100:(batch_id + 1) * 100 + 30], MOVES), batch_id)
     movements = spark.createDataFrame(rows, MOVES)
     assert spark_rows(tables.stock()) == spark_rows(inv.current_stock(movements))
     columns = ["product_id", "_kind", "order_details_id", "stock_level"]
@@ -140,8 +139,7 @@ def test_alerts_wait_for_the_watermark_and_are_sent_once(spark):
                [(1, -2, 1, 3, T0 + dt.timedelta(minutes=1), 3)]]  # far behind the watermark by now
     since = None
     for batch_id, (rows, until) in enumerate(zip(batches, (at(30), at(60)), strict=True)):
-        new = tables.ledger.add(spark.createDataFrame(rows, MOVES), batch_id)
-        tables.update(sorted({r["part"] for r in new.select("part").distinct().collect()}))
+        new = tables.append(spark.createDataFrame(rows, MOVES), batch_id)
         tables.send(new, batch_id, since, until)
         since = until
     sent = {(r["order_details_id"], r["stock_level"]) for r in tables.alerts().collect()}
