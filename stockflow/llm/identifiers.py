@@ -86,8 +86,9 @@ def known_format(text: Column, kind: str) -> Column:
 
 def _lookalikes(text: Column) -> Column:
     """Values of an identifier's shape; a number is a card or a phone by its digits."""
+    # A long number whose check digit is wrong is no card, whatever stands before it.
     numbers = F.filter(_matches(text, "number", SHAPES["number"]),
-                       lambda s: F.char_length(_digits(s["value"])).between(7, 19))
+                       lambda s: F.char_length(_digits(s["value"])).between(7, 12) | _valid("card", s["value"]))
     numbers = F.transform(numbers, lambda s: F.struct(
         F.when(F.char_length(_digits(s["value"])) >= 13, "card").otherwise("phone").alias("kind"),
         s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), s["before"].alias("before")).cast(SPAN))
@@ -102,17 +103,20 @@ def _patterns(before: Column) -> Column:
     return F.array_distinct(F.filter(last, lambda p: p.rlike(r"\p{L}")))
 
 
-def score_patterns(spark: SparkSession, mentions: DataFrame, rounds: int = 3, min_seeds: int = 3) -> DataFrame:
+def score_patterns(spark: SparkSession, mentions: DataFrame, rounds: int = 4, min_seeds: int = 3,
+                   accepted: float = 0.8) -> DataFrame:
     """Scores of patterns, from ``mentions`` (``kind``, ``pattern``, ``value``, ``seed``).
 
-    A seed always scores 1 and other values begin at 0. Patterns that introduce
-    under ``min_seeds`` different seeds score 0.
+    A seed always scores 1 and other values begin at 0. A value that scores
+    ``accepted`` counts as a seed from the next round on, so that new patterns
+    can be learnt from it. Patterns that introduce under ``min_seeds`` different
+    seeds score 0.
     """
     edges = stored(spark, mentions.groupBy("kind", "pattern", "value").agg(F.max("seed").alias("seed")), "pattern-edges")
     scored = edges.withColumn("score", F.col("seed").cast("double"))
     for turn in range(rounds):
         patterns = scored.groupBy("kind", "pattern").agg(
-            F.when(F.sum(F.col("seed").cast("int")) >= min_seeds, F.avg("score")).otherwise(0.0).alias("worth"))
+            F.when(F.count(F.when(F.col("score") >= accepted, 1)) >= min_seeds, F.avg("score")).otherwise(0.0).alias("worth"))
         patterns = stored(spark, patterns.where("worth > 0"), f"pattern-scores-{turn}")
         if turn + 1 < rounds:
             values = (edges.where(~F.col("seed")).join(patterns, ["kind", "pattern"])

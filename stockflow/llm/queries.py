@@ -103,8 +103,8 @@ def held_out(key: Column) -> Column:
 
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.Model:
-    """A model learnt from the labelled documents that are not held out."""
-    labels = _table(spark, data_dir, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
+    """A model learnt from a bounded sample of the labelled documents that are not held out."""
+    labels = toxicity.sample_of_labels(spark, _table(spark, data_dir, "labels").where(~held_out(F.col("doc_id"))))
     return toxicity.train(spark, docs.select("doc_id", "text").join(labels, "doc_id"))
 
 

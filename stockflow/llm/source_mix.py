@@ -165,11 +165,12 @@ def plan_documents(spark: SparkSession, docs: DataFrame, key: str = "doc_id", so
 
 def mix_documents(spark: SparkSession, docs: DataFrame, key: str = "doc_id", source: str = "source",
                   text: str = "text", weights: Sequence[float] = (5, 2, 1), max_repeats: int = 3,
-                  blocks: int = 1024, levels: int = 4, seed: int = 0) -> DataFrame:
+                  blocks: int = 1024, levels: int = 4, seed: int = 0, task_words: int = 4_000_000) -> DataFrame:
     """The mixed corpus: each row as often as planned, dealt to shards and shuffled within each.
 
-    Columns are those of the input; the shards are the result's partitions.
-    Rows without words are never taken.
+    Columns are those of the input. Each partition of the result holds rows of
+    one shard; a shard has as many partitions as its words need, so their number
+    grows with the corpus. Rows without words are never taken.
     """
     sizes = docs.select(F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
                         block_of(F.col(key), blocks, seed).alias("block"))
@@ -181,5 +182,8 @@ def mix_documents(spark: SparkSession, docs: DataFrame, key: str = "doc_id", sou
         broadcast_if_small(plan), F.col(source).eqNullSafe(F.col("_source")) & (F.col("_of") == F.col("_block")))
     rows = rows.select(*[docs[c] for c in docs.columns], F.posexplode("_shards").alias("_turn", "_shard"))
     shuffled = F.xxhash64(F.lit(seed), F.col(key), "_turn")
-    return (rows.repartition(2 ** levels, "_shard").sortWithinPartitions("_shard", shuffled)
+    words = sizes.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    parts = max(1, -(-words // (task_words << levels)))
+    part = F.pmod(F.xxhash64(F.lit(seed + 1), F.col(key), "_turn"), F.lit(parts)).cast("int")
+    return (rows.repartitionById(parts << levels, F.col("_shard") * parts + part).sortWithinPartitions(shuffled)
             .drop("_turn", "_shard"))

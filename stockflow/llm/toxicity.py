@@ -66,14 +66,20 @@ def _fit(rows: list[np.ndarray], labels: np.ndarray, values: np.ndarray, rounds:
     return weights * values, bias
 
 
-def train(spark: SparkSession, labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows: int = 12_000,
+def sample_of_labels(spark: SparkSession, labels: DataFrame, key: str = "doc_id", label: str = "toxic",
+                     max_rows: int = 12_000) -> DataFrame:
+    """At most ``max_rows`` labelled keys, chosen by their hash before any text is read: small enough to broadcast."""
+    chosen = labels.where(F.col(label).isin(0, 1)).select(key, label).orderBy(F.xxhash64(key), key).limit(max_rows)
+    return F.broadcast(stored(spark, chosen, "toxicity-labels"))
+
+
+def train(spark: SparkSession, labelled: DataFrame, text: str = "text", label: str = "toxic",
           features: int = 3_000, min_texts: int = 4) -> Model:
-    """Fit a model on at most ``max_rows`` rows of ``labelled``, chosen by a hash of the text.
+    """Fit a model on all rows of ``labelled``, whose number the caller bounds.
 
     Rows without a label take no part. Without any row of either label every text scores 0.
     """
-    sample = (labelled.where(F.col(label).isin(0, 1)).select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-              .orderBy(F.xxhash64("text")).limit(max_rows))
+    sample = labelled.where(F.col(label).isin(0, 1)).select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
     sample = stored(spark, sample.repartition(8), "toxicity-sample")
     totals = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     empty = Model(np.zeros(1 << BUCKET_BITS, np.float32), -30.0)

@@ -89,6 +89,30 @@ def test_mix_meets_targets_and_repeats_rows(spark):
     assert source_mix.plan_documents(spark, table.limit(0)).count() == 0
 
 
+def test_every_partition_of_a_mix_holds_one_shard(spark):
+    table = docs(spark, [(i, f"{i} word " * (i % 9 + 1), "abc"[i % 3]) for i in range(3000)])
+    shards = {r["doc_id"]: sorted(r["shards"]) for r in source_mix.plan_documents(spark, table).collect()}
+    for task_words, partitions in ((10**9, 16), (600, None)):
+        mixed = source_mix.mix_documents(spark, table, task_words=task_words)
+        there = {}
+        for r in mixed.select("doc_id", F.spark_partition_id().alias("part")).collect():
+            there.setdefault(r["part"], []).append(r["doc_id"])
+        assert len(there) == partitions or (partitions is None and len(there) > 32)
+        # Some shard took every document of a partition.
+        assert all(set.intersection(*(set(shards[i]) for i in ids)) for ids in there.values())
+
+
+def test_accepted_values_teach_new_patterns(spark):
+    # All addresses are made up for the test. "mail me" is learnt from known addresses, "write to" only from those it reveals.
+    rows = [(i, f"mail me: user{i}@mail.example.com", "s") for i in range(9)]
+    rows += [(20 + i, f"mail me: hidden{i} [at] mail.example.com", "s") for i in range(4)]
+    rows += [(30 + i, f"write to: hidden{i} [at] mail.example.com", "s") for i in range(4)]
+    rows += [(40, "write to: stranger [at] mail.example.com", "s"), (41, "mail me: 1234 5678 9012 3456", "s")]
+    got = {r["doc_id"]: r["learnt"] for r in identifiers.find_identifiers(spark, docs(spark, rows)).collect()}
+    assert [s["value"] for s in got[40]] == ["stranger [at] mail.example.com"]
+    assert got[41] == []  # sixteen digits with a wrong check digit
+
+
 def test_quotas_are_split_exactly(spark):
     quotas = spark.createDataFrame([("a", 101), ("b", 7), (None, 0)], "source string, draws long")
     rows = source_mix.split_quotas(quotas, levels=3).collect()
