@@ -1,9 +1,8 @@
-"""Writers: persisted streams and tables, message-log records, search-index
-documents, and the database inbox.
+"""Writers: tables, message-log records and topics, search-index documents, and
+the inbox as a database table or as files.
 
-Batch writes are idempotent per target folder (overwrite), streaming writes
-go through checkpointed queries, so a retried task or a restarted job never
-leaves a partial or doubled result behind.
+Table writes replace their target, so a rerun leaves one copy. The inbox only
+ever grows: a repeated delivery adds copies but loses nothing.
 """
 
 from __future__ import annotations
@@ -12,7 +11,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from stockflow.functions.scalar import epoch_millis
 
@@ -20,27 +18,6 @@ from stockflow.functions.scalar import epoch_millis
 JDBC_BATCH_SIZE = 3000
 
 
-def write_stream(df: DataFrame, target: str, checkpoint: str, *, key: str | None = None,
-                 partition_by: Sequence[str] = (), trigger: dict | None = None,
-                 output_mode: str = "append", query_name: str | None = None) -> StreamingQuery:
-    """Append a query's output to a Parquet stream folder, checkpointed.
-
-    The file sink commits each micro-batch atomically through its metadata
-    log, so a restart from ``checkpoint`` neither loses nor repeats rows.
-    ``key`` hash-partitions rows before writing so that each task writes the
-    rows of a subset of keys.
-    """
-    out = df.repartition(key) if key else df
-    writer = (out.writeStream.format("parquet").option("path", target)
-              .option("checkpointLocation", checkpoint).outputMode(output_mode))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if query_name:
-        writer = writer.queryName(query_name)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
-
-
 def write_table(df: DataFrame, target: str, *, partition_by: Sequence[str] = (), sort_by: Sequence[str] = (),
                 mode: str = "overwrite") -> None:
     """Write a batch result as a Parquet table; ``sort_by`` clusters rows so
