@@ -1,7 +1,8 @@
 """URL filter: explicit host rules, then host reputation by empirical Bayes.
 
-Whether a rule blocks a page is its labelled outcome. Each host's share of
-blocked pages is shrunk towards its registered domain, the domain's towards
+A page's labelled outcome is bad when a rule blocks it or its url holds a word
+that spam and adult sites advertise with. Each host's share of
+bad pages is shrunk towards its registered domain, the domain's towards
 its suffix, with beta-binomial priors whose strength is estimated from how much
 the children of one parent differ. A host is blocked when even the lower bound
 of its posterior share is above the threshold.
@@ -10,6 +11,7 @@ of its posterior share is above the threshold.
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,10 @@ from pyspark.sql import functions as F
 #: Public suffixes of two labels; every other suffix is the last label.
 TWO_LABEL_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "net.au", "org.au", "co.jp", "co.nz", "com.br")
 
+#: Words of urls, plural or not, that gambling, drug, adult, advertising and spam sites advertise with.
+BAD_WORDS = ("ad", "adserver", "adult", "bet", "betting", "casino", "escort", "gambling", "jackpot", "loan", "pill",
+             "poker", "porn", "sex", "spam", "viagra", "warez", "xxx")
+
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; empty without one."""
@@ -53,6 +59,13 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
+def has_word(url: Column, words: Sequence[str]) -> Column:
+    """Whether ``url`` holds one of ``words`` (a-z), or its plural, between characters other than letters."""
+    if not words:
+        return F.lit(False)
+    return F.coalesce(url.rlike(rf"(?i)(?<![a-z])(?:{'|'.join(words)})s?(?![a-z])"), F.lit(False))
+
+
 def _strength(children: Column, n: Column, bad: Column, n_squared: Column, bad_squared_by_n: Column) -> Column:
     """Prior strength (in pages) from the spread of child rates: few when they differ, many when alike."""
     rate = bad / n
@@ -102,22 +115,28 @@ def host_reputation(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
                     F.greatest(F.lit(0.0), F.col("bad_rate") - z * error).alias("bad_rate_low")))
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", max_bad_rate: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", max_bad_rate: float = 0.5,
+               bad_words: Sequence[str] = BAD_WORDS) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``bad_rate`` and ``bad_rate_low`` to every page.
 
-    A rule decides where one fits; elsewhere the host's reputation does.
+    A rule decides where one fits; elsewhere the host's reputation does. Words
+    never decide a page: one article about betting does not block a host, and
+    a host full of such pages is blocked with its harmless ones.
     Added columns replace input columns of the same names. Repeated rows are
     judged alike and all kept; a null url has an empty host and path.
     """
     added = ("host", "path", "rule", "verdict", "bad_rate", "bad_rate_low")
     url_column = pages[url]
-    rows = pages.withColumn("_host", url_host(url_column)).withColumn("_path", url_path(url_column)).drop(*added)
+    rows = pages.withColumn("_host", url_host(url_column)).withColumn("_path", url_path(url_column))
+    rows = rows.withColumn("_url", url_column).drop(*added)
     rows = (rows.withColumnsRenamed({"_host": "host", "_path": "path"})
             .withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules)))
     decided = F.lit(None).cast("string")
     for rule, verdict in rules.items():
         decided = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(decided)
-    outcomes = rows.select("host", F.coalesce((decided == "block").cast("int"), F.lit(0)).alias("bad"))
+    # An allowed page is good whatever its words; for a page without a rule they speak.
+    bad = F.coalesce(decided == "block", has_word(F.col("_url"), bad_words))
+    outcomes = rows.select("host", bad.cast("int").alias("bad"))
     reputation = host_reputation(outcomes).drop("labelled_pages")
     by_host = F.when(F.col("bad_rate_low") > max_bad_rate, F.lit("block")).otherwise(F.lit("allow"))
-    return rows.join(reputation, "host", "left").withColumn("verdict", F.coalesce(decided, by_host))
+    return rows.drop("_url").join(reputation, "host", "left").withColumn("verdict", F.coalesce(decided, by_host))

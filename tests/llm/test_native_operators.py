@@ -31,6 +31,17 @@ def test_url_rules_and_host_reputation(spark):
     assert url_reputation.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_hosts_full_of_spam_urls_are_blocked_without_a_rule(spark):
+    urls = [f"http://free-bets.example.com/{i}" for i in range(20)]
+    urls += [f"http://shop.example.com/{'cheap-pills' if i % 3 else 'about'}/{i}" for i in range(60)]
+    urls += [f"http://news.example.com/{'sport/betting' if i == 0 else 'abettor/address'}/{i}" for i in range(40)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = url_reputation.judge_urls(pages, {})
+    verdicts = {(r["host"], r["verdict"]) for r in rows.select("host", "verdict").distinct().collect()}
+    assert verdicts == {("free-bets.example.com", "block"), ("shop.example.com", "block"), ("news.example.com", "allow")}
+    assert {r["verdict"] for r in url_reputation.judge_urls(pages, {}, bad_words=()).collect()} == {"allow"}
+
+
 def test_shrinkage_follows_the_parent(spark):
     rows = [("a.x.com", 1)] * 40 + [("b.x.com", 1)] + [("c.y.com", 0)] * 40 + [("d.y.com", 1)] + [("e.y.com", None)]
     rates = {r["host"]: r["bad_rate"] for r in url_reputation.host_reputation(
