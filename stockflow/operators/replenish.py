@@ -124,6 +124,19 @@ def suppress_repeats(candidates: DataFrame, exempt_quantity: int = EXEMPT_QUANTI
                               ).drop("_run_start")
 
 
+def units_beyond_orders() -> Column:
+    """What a candidate still lacks once the units ordered before it are counted in.
+
+    For candidates whose stock does not hold earlier orders yet: each ordered
+    candidate brings the units on order up to its ``quantity``, so a later one
+    lacks only what exceeds the largest quantity ordered before it (0 if
+    nothing). Needs ``product_id``, ``cycle``, ``quantity``, ``ordered``.
+    """
+    before = Window.partitionBy("product_id").orderBy("cycle").rowsBetween(Window.unboundedPreceding, -1)
+    on_order = F.max(F.when(F.col("ordered"), F.col("quantity"))).over(before)
+    return F.greatest(F.col("quantity") - F.greatest(on_order, F.lit(0)), F.lit(0)).cast("long")
+
+
 def plan_purchases(inbox: DataFrame, product_versions: DataFrame, start_order_id: Column,
                    start_line_id: Column, supplier_id: int = 1, epoch: _dt.datetime = INBOX_EPOCH,
                    poll_seconds: int = POLL_SECONDS, exempt_quantity: int = EXEMPT_QUANTITY,

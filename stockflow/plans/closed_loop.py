@@ -11,6 +11,10 @@ its start, which is when the next trigger would capture them. The loop runs
 until the input is consumed. Every step is a set of distributed Spark jobs
 over one step of data plus small state tables read back from storage, so
 lineage never grows across steps.
+
+Within a step, stock does not show the step's own orders yet. Each order
+therefore asks only for the units that earlier orders of the step lack, so one
+shortage is bought once, however many alerts report it.
 """
 
 from __future__ import annotations
@@ -34,7 +38,7 @@ STEP_SECONDS = 86400
 MOVES = alert_job.MOVE_COLUMNS
 LINES_SCHEMA = "purchase_order_id long, id long, product_id long, quantity long, cost decimal(10,2), cycle long"
 CANDIDATES_SCHEMA = ("cycle long, product_id long, quantity long, cost decimal(10,2), purchase_order_id long, "
-                     "line_id long, ordered boolean")
+                     "line_id long, ordered boolean, units long")
 
 
 def _micros(t: _dt.datetime) -> int:
@@ -82,12 +86,14 @@ def run_closed_loop(spark: SparkSession, data_dir: str, work: str, step_seconds:
                                              previous_lines=previous_lines, cost_strategy=cost_strategy)
         # Candidates are planned once and stored; lines and the next ids are read from them.
         step_candidates = os.path.join(work, "candidates", f"step={step}")
+        units = rp.units_beyond_orders() if feedback else F.col("quantity").cast("long")
         candidates.select("cycle", "product_id", "quantity", "cost", "purchase_order_id", "line_id",
-                          "ordered").write.mode("overwrite").parquet(step_candidates)
+                          "ordered", units.alias("units")).write.mode("overwrite").parquet(step_candidates)
         planned_all = spark.read.schema(CANDIDATES_SCHEMA).parquet(step_candidates)
         step_lines = os.path.join(lines_dir, f"step={step}")
-        planned_all.where("ordered").select(
-            "purchase_order_id", F.col("line_id").alias("id"), "product_id", "quantity", "cost", "cycle").write.mode(
+        lines = planned_all.where("ordered and units > 0" if feedback else "ordered")
+        lines.select("purchase_order_id", F.col("line_id").alias("id"), "product_id",
+                     F.col("units").alias("quantity"), "cost", "cycle").write.mode(
             "overwrite").parquet(step_lines)
         planned = spark.read.schema(LINES_SCHEMA).parquet(step_lines)
         # Line ids are taken by every candidate, skipped ones included; order ids
@@ -100,8 +106,9 @@ def run_closed_loop(spark: SparkSession, data_dir: str, work: str, step_seconds:
         last_cycle = polls["last"]
         if last_cycle is not None:
             # The step's last order is the previous order of the next step (it may have no lines).
+            # The repeat rule compares the quantities asked for.
             last_order = os.path.join(work, "last_order", f"step={step}")
-            planned.where(F.col("cycle") == last_cycle).select("product_id", "quantity").write.mode(
+            planned_all.where(F.col("ordered") & (F.col("cycle") == last_cycle)).select("product_id", "quantity").write.mode(
                 "overwrite").parquet(last_order)
             previous_lines = spark.read.schema("product_id long, quantity long").parquet(last_order)
         if not feedback:

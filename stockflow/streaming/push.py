@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stockflow.sources.streams import from_position, read_or_save_mark, read_stream
@@ -50,27 +51,51 @@ def watch_orders(spark: SparkSession, source: str, customer_id: int, handler: Ca
     return subscribe(orders, handler, checkpoint, name=f"watch_customer_{customer_id}")
 
 
-def first_n(spark: SparkSession, source: str, name: str, n: int, out_dir: str, checkpoint: str,
+def offset_of_nth(spark: SparkSession, source: str, schema: T.StructType, n: int, offset_col: str) -> int | None:
+    """An offset below or at which at least ``n`` distinct records lie; null when there are fewer.
+
+    Tries ranges from offset 0 that grow sixteenfold. File statistics of the
+    offset let each try skip the row groups beyond its range.
+    """
+    rows = spark.read.schema(schema).parquet(source).select(offset_col)
+    bound = max(n, 1)
+    while bound < 1 << 63:
+        if rows.where(F.col(offset_col) <= bound).distinct().limit(n).count() == n:
+            return bound
+        bound *= 16
+    return None
+
+
+def first_n(spark: SparkSession, source: str, name: str | T.StructType, n: int, out_dir: str, checkpoint: str,
             offset_col: str = "_seq", max_files_per_trigger: int | None = None) -> DataFrame:
     """The first ``n`` records of a stream read from its earliest record, each
     delivery once; the query stops itself once ``n`` rows were handed over.
 
-    Per micro-batch only the smallest offsets still needed are kept (a
-    per-task top-k, never the whole batch in one task); the running count
-    is at most ``n``.
+    Offsets are not negative and grow in the order of arrival, so the stream
+    is read only up to an offset that has ``n`` records below it: row groups
+    beyond it are skipped. Per micro-batch only the smallest offsets still
+    needed are kept (a per-task top-k, never the whole batch in one task); the
+    running count is at most ``n``. Records without an offset are left out.
     """
-    taken = {"rows": 0}
+    taken = {"rows": 0, "last": -1}
+    stream = read_stream(spark, source, name, max_files_per_trigger)
+    last = offset_of_nth(spark, source, stream.schema, n, offset_col)
+    stream = stream.where(F.col(offset_col).isNotNull() if last is None else F.col(offset_col) <= last)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         need = n - taken["rows"]
         if need <= 0:
             return
-        rows = batch.dropDuplicates([offset_col]).orderBy(offset_col).limit(need)
+        # What lies at or below the last offset taken is a repeated delivery.
+        new = batch.where(F.col(offset_col) > taken["last"]).dropDuplicates([offset_col])
+        rows = new.orderBy(offset_col).limit(need)
         rows.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
-        taken["rows"] += spark.read.parquet(os.path.join(out_dir, f"batch_id={batch_id}")).count()
+        written = spark.read.schema(batch.schema).parquet(os.path.join(out_dir, f"batch_id={batch_id}")).agg(
+            F.count(F.lit(1)).alias("rows"), F.max(offset_col).alias("last")).first()
+        if written["rows"]:
+            taken.update(rows=taken["rows"] + written["rows"], last=written["last"])
 
-    query = subscribe(read_stream(spark, source, name, max_files_per_trigger), handle, checkpoint,
-                      name=f"first_{n}_{name}")
+    query = subscribe(stream, handle, checkpoint, name=f"first_{n}")
     while query.isActive and taken["rows"] < n:
         query.awaitTermination(1)
     if query.isActive:

@@ -225,3 +225,17 @@ def test_broadcast_check_counts_text_bytes(spark, monkeypatch):
                                   "fid long, key long, _rowtime timestamp")
     got = {r.fid: r.v.name for r in join_as_of(facts, versions, fact_key="key", fields=["name"], out="v").collect()}
     assert got == {10: "x" * 1000, 11: "y", 12: None}
+
+
+def test_later_orders_ask_only_for_what_earlier_ones_lack(spark):
+    rng = random.Random(5)
+    rows = [(p, c, rng.randint(-2, 30), rng.random() < 0.6) for p in (1, 2, 3) for c in range(40)]
+    df = spark.createDataFrame(rows, "product_id long, cycle long, quantity long, ordered boolean")
+    got = {(r.product_id, r.cycle): r.units
+           for r in df.withColumn("units", replenish.units_beyond_orders()).collect()}
+    for p in (1, 2, 3):
+        on_order = 0
+        for _, cycle, quantity, ordered in (r for r in rows if r[0] == p):
+            lacking = max(0, quantity - on_order)
+            assert got[p, cycle] == lacking
+            on_order += lacking if ordered else 0

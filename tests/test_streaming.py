@@ -28,6 +28,21 @@ def test_push_queries_equal_sql(spark, sf_small):
     assert_same(streams.demand_changelog_events(spark, sf_small), con, streams.DEMAND_CHANGELOG_EVENTS_SQL)
 
 
+def test_first_records_are_found_without_reading_the_whole_stream(spark, tmp_path):
+    schema = "_seq long, note string"
+    source = str(tmp_path / "stream")
+    # 7 distinct records come first, then a file that repeats two of them, then the rest.
+    for part in ([5, 900, 901, 902, 903, 904, 905], [901, 905, 906, 907], [907, 908, 909, 910, 10**9, 10**12]):
+        spark.createDataFrame([(s, f"r{s}") for s in part + part[:1]], schema).coalesce(1).write.mode("append").parquet(source)
+    stored = spark.read.parquet(source).schema
+    assert push.offset_of_nth(spark, source, stored, 3, "_seq") < 10**5
+    assert push.offset_of_nth(spark, source, stored, 99, "_seq") is None
+    for files in (None, 1):
+        got = push.first_n(spark, source, stored, 9, str(tmp_path / f"out{files}"), str(tmp_path / f"ckpt{files}"),
+                           max_files_per_trigger=files)
+        assert sorted(r["_seq"] for r in got.collect()) == [5, 900, 901, 902, 903, 904, 905, 906, 907]
+
+
 def _random_ledger(seed: int, n: int = 400):
     rng = random.Random(seed)
     rows = []
