@@ -18,6 +18,14 @@ IDEOGRAPHS = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{AC00}-\x{D7AF}"
 TOKEN = rf"[{IDEOGRAPHS}]|[^\s{IDEOGRAPHS}]{{1,16}}"
 
 
+def tokens_of(text: Column) -> Column:
+    """Tokens of a text. Only words that are long or not plain ASCII meet the slow pattern."""
+    words = F.split(F.translate(F.coalesce(text, F.lit("")), "\t\n\x0b\f\r", " " * 5), " ")
+    plain = lambda word: (F.octet_length(word) <= 16) & (F.octet_length(word) == F.char_length(word))
+    return F.flatten(F.transform(F.array_remove(words, ""), lambda word: F.when(plain(word), F.array(word)).otherwise(
+        F.regexp_extract_all(word, F.lit(TOKEN), F.lit(0)))))
+
+
 def winnow(docs: DataFrame, text: str = "text", output: str = "fingerprint", k: int = 4,
            window_bits: int = 2) -> DataFrame:
     """Add ``output``: an array of (``hash``, ``position``), in order of position.
@@ -26,7 +34,7 @@ def winnow(docs: DataFrame, text: str = "text", output: str = "fingerprint", k:
     hashes than a window gives its smallest. A null or blank text has an empty
     fingerprint. An input column named ``output`` is replaced.
     """
-    steps = docs.withColumn("_tokens", F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(TOKEN), F.lit(0)))
+    steps = docs.withColumn("_tokens", tokens_of(F.col(text)))
     # Hash and position share one number, so that the least one is the smallest hash farthest right.
     steps = steps.withColumn("_least", F.expr(f"""
         if(size(_tokens) = 0, cast(array() as array<bigint>),

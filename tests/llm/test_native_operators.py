@@ -55,6 +55,14 @@ def plain_winnow(tokens, k, w):
     return grams, [range(i, min(i + w, len(grams))) for i in range(max(1, len(grams) - w + 1))] if grams else []
 
 
+def test_tokens_are_those_of_the_pattern(spark):
+    texts = ["a漢b  漢漢 " + "x" * 40 + "漢\t\n y z\r\f\x0b😀é", "", " ", None, "a" * 16, "a" * 17 + " b", "\u00a0 c"]
+    rows = docs(spark, [(i, t, "s") for i, t in enumerate(texts)]).select(
+        winnowing.tokens_of(F.col("text")).alias("got"),
+        F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(winnowing.TOKEN), F.lit(0)).alias("want")).collect()
+    assert [r["got"] for r in rows] == [r["want"] for r in rows]
+
+
 def test_winnowing_keeps_one_position_per_window(spark):
     texts = ["", None, "one", "a b c d e f g h i j k l m n", "x " * 50, "漢字仮名交じり文の例です", "a b c d e"]
     rows = winnowing.winnow(docs(spark, [(i, t, "s") for i, t in enumerate(texts)])).orderBy("doc_id").collect()
