@@ -17,17 +17,24 @@ from stockflow.operators.temporal import join_as_of, join_within
 from stockflow.sources.tables import Tables
 
 
-def sales_enriched_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched sales with the line's ``_seq`` and the catalog cost used."""
+def lines_of(details: DataFrame, product_id: int | None) -> DataFrame:
+    """Order lines of one product, or all of them. Copies of a line name the same
+    product, so the filter can run in the scan, before copies are removed."""
+    return details if product_id is None else details.where(F.col("product_id") == product_id)
+
+
+def sales_enriched_full(spark: SparkSession, data_dir: str, product_id: int | None = None) -> DataFrame:
+    """Enriched sales, of one product if given, with the line's ``_seq`` and the catalog cost used."""
     t = Tables(spark, data_dir)
-    return inv.enrich_sales(t.sales_orders, t.sales_order_details, t.customer_changes, t.product_changes)
+    return inv.enrich_sales(t.sales_orders, lines_of(t.sales_order_details, product_id),
+                            t.customer_changes, t.product_changes)
 
 
-def purchases_enriched_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched purchases with the line's ``_seq``."""
+def purchases_enriched_full(spark: SparkSession, data_dir: str, product_id: int | None = None) -> DataFrame:
+    """Enriched purchases, of one product if given, with the line's ``_seq``."""
     t = Tables(spark, data_dir)
-    return inv.enrich_purchases(t.purchase_orders, t.purchase_order_details, t.supplier_changes,
-                                t.product_changes)
+    return inv.enrich_purchases(t.purchase_orders, lines_of(t.purchase_order_details, product_id),
+                                t.supplier_changes, t.product_changes)
 
 
 def sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:

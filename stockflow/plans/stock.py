@@ -30,8 +30,10 @@ STOCK_AS_OF = _dt.datetime(2025, 9, 8, tzinfo=UTC)
 WATCHED_PRODUCT = 17
 
 
-def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inv.supply_and_demand(sales_enriched_full(spark, data_dir), purchases_enriched_full(spark, data_dir))
+def ledger(spark: SparkSession, data_dir: str, product_id: int | None = None) -> DataFrame:
+    """All stock movements, or those of one product."""
+    return inv.supply_and_demand(sales_enriched_full(spark, data_dir, product_id),
+                                 purchases_enriched_full(spark, data_dir, product_id))
 
 
 def supply_and_demand_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +55,7 @@ def stock_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_stock_lookup(spark: SparkSession, data_dir: str, product_id: int = WATCHED_PRODUCT) -> DataFrame:
     """Pull query: the current stock row of one product."""
-    lg = ledger(spark, data_dir).where(F.col("product_id") == product_id)
-    return inv.current_stock(lg).select(F.col("product_id").alias("rowkey"), "product_id", "stock_level")
+    return inv.current_stock(ledger(spark, data_dir, product_id)).select(F.col("product_id").alias("rowkey"), "product_id", "stock_level")
 
 
 def hopping_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +105,7 @@ def top_products_by_daily_demand(spark: SparkSession, data_dir: str, n: int = 10
 def product_movements(spark: SparkSession, data_dir: str, product_id: int = WATCHED_PRODUCT,
                       side: str = "supply") -> DataFrame:
     """One product's supply (or demand) movements in the ledger."""
-    return inv.movements(ledger(spark, data_dir), product_id, side).select(
+    return inv.movements(ledger(spark, data_dir, product_id), product_id, side).select(
         "product_id", "quantity", "_kind", "order_details_id", "_rowtime")
 
 

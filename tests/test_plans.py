@@ -46,6 +46,14 @@ def test_key_filter_and_pruning_reach_the_scan(spark, sf_small):
         in text
 
 
+@pytest.mark.parametrize("job", [stock.product_stock_lookup, stock.product_movements])
+def test_single_product_jobs_read_only_its_lines(spark, sf_small, job):
+    scans = [line for line in plan_text(job(spark, sf_small)).splitlines()
+             if "FileScan" in line and "_order_details" in line]
+    assert len(scans) == 2
+    assert all("EqualTo(product_id,17)" in line for line in scans)
+
+
 def test_hot_key_work_is_split_by_time_bucket(spark, sf_small):
     # Running totals partition by (product, time bucket), never by product alone over fact rows.
     text = plan_text(stock.stock_changelog(spark, sf_small))
