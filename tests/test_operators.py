@@ -239,3 +239,21 @@ def test_later_orders_ask_only_for_what_earlier_ones_lack(spark):
             lacking = max(0, quantity - on_order)
             assert got[p, cycle] == lacking
             on_order += lacking if ordered else 0
+
+
+def test_shuffled_as_of_join_reads_facts_once_and_searches_one_chunk(spark, monkeypatch, tmp_path):
+    from stockflow.operators import temporal
+
+    rng = random.Random(8)
+    versions = spark.createDataFrame(
+        [(rng.choice([1, 1, 1, 2]), ts(rng.randint(0, 5000)), seq, rng.random() < 0.2, f"n{seq}") for seq in range(200)],
+        "id long, _rowtime timestamp, _seq long, _deleted boolean, name string")
+    spark.createDataFrame([(i, rng.choice([1, 2, 3, None]), ts(rng.randint(0, 6000))) for i in range(500)],
+                          "fid long, key long, _rowtime timestamp").write.parquet(str(tmp_path / "facts"))
+    facts = spark.read.parquet(str(tmp_path / "facts"))
+    monkeypatch.setattr(temporal, "VERSIONS_PER_CHUNK", 7, raising=False)
+    join = lambda strategy: join_as_of(facts, versions, fact_key="key", fields=["name"], out="v", how="left", strategy=strategy)
+    rows = lambda df: sorted((r.fid, r.v and r.v.name) for r in df.collect())
+    shuffled = join("bucketed")
+    assert rows(shuffled) == rows(join("broadcast"))
+    assert shuffled._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
