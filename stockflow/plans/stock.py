@@ -21,6 +21,7 @@ from stockflow.plans.enrichment import (
     purchases_enriched_full,
     sales_enriched_full,
 )
+from stockflow.sources.sinks import stored
 from stockflow.sources.tables import Tables
 
 UTC = _dt.timezone.utc
@@ -36,6 +37,11 @@ def ledger(spark: SparkSession, data_dir: str, product_id: int | None = None) ->
                                  purchases_enriched_full(spark, data_dir, product_id))
 
 
+def stored_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock after every movement, from a ledger that is computed once."""
+    return inv.stock_changelog(stored(ledger(spark, data_dir), "ledger"))
+
+
 def supply_and_demand_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Negated sales and positive purchases merged into one movement stream."""
     return ledger(spark, data_dir).select("product_id", "quantity", "_kind", "order_details_id",
@@ -49,7 +55,7 @@ def current_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new stock total of a product after every movement."""
-    return inv.stock_changelog(ledger(spark, data_dir)).select(
+    return stored_changelog(spark, data_dir).select(
         "product_id", "_kind", "order_details_id", "_rowtime", "stock_level")
 
 

@@ -58,3 +58,14 @@ def test_hot_key_work_is_split_by_time_bucket(spark, sf_small):
     # Running totals partition by (product, time bucket), never by product alone over fact rows.
     text = plan_text(stock.stock_changelog(spark, sf_small))
     assert "hashpartitioning(product_id" in text and "_rt_b" in text
+
+
+#: Jobs that read enriched order lines in more than one step.
+STEPWISE_JOBS = [
+    stock.stock_changelog,
+]
+
+
+@pytest.mark.parametrize("job", STEPWISE_JOBS, ids=[j.__name__ for j in STEPWISE_JOBS])
+def test_order_lines_are_enriched_once(spark, sf_small, job):
+    assert "_order_details" not in plan_text(job(spark, sf_small)).replace("_order_details_id", "")
