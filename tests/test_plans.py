@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from stockflow.plans import changes, enrichment, replenishment, reports, stock
+from stockflow.plans import accounting, changes, enrichment, replenishment, reports, stock
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
              "FlatMapGroupsInPandas", "MapInPandas")
@@ -63,6 +63,7 @@ def test_hot_key_work_is_split_by_time_bucket(spark, sf_small):
 #: Jobs that read enriched order lines in more than one step.
 STEPWISE_JOBS = [
     stock.stock_changelog,
+    accounting.fifo_cost_of_sales,
 ]
 
 
