@@ -64,6 +64,7 @@ def test_hot_key_work_is_split_by_time_bucket(spark, sf_small):
 STEPWISE_JOBS = [
     stock.stock_changelog,
     accounting.fifo_cost_of_sales,
+    accounting.orders_on_hold,
 ]
 
 
