@@ -88,8 +88,7 @@ def demand_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts with the sale's record time and delivery offset (for sinks)."""
-    sales = sales_enriched_full(spark, data_dir)
-    purchases = purchases_enriched_full(spark, data_dir)
+    sales, purchases = stored_lines(spark, data_dir)
     stock_updates = inv.stock_changelog(inv.supply_and_demand(sales, purchases))
     return inv.out_of_stock_events(inv.demand_changelog(sales), stock_updates)
 

@@ -257,3 +257,21 @@ def test_shuffled_as_of_join_reads_facts_once_and_searches_one_chunk(spark, monk
     shuffled = join("bucketed")
     assert rows(shuffled) == rows(join("broadcast"))
     assert shuffled._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+
+
+def test_window_totals_cross_buckets_and_shuffle_each_sale_once(spark):
+    rng = random.Random(9)
+    rows = [(rng.choice([1, 2]), seq, ts(rng.randint(3400, 4000)), rng.choice([None, 1, 4])) for seq in range(200)]
+    df = spark.createDataFrame(rows, "k long, _seq long, _rowtime timestamp, units int")
+    for size, advance in ((180, 60), (150, 60)):
+        out = running_window_total(df, "k", "units", ["_rowtime", "_seq"], "total", size_seconds=size, advance_seconds=advance)
+        got = {(r._seq, int(r.window_start.timestamp())): r.total for r in out.collect()}
+        want = {}
+        for k, seq, t, _ in rows:
+            now = t.timestamp()
+            for start in range(int(now) // advance * advance, int(now) - size, -advance):
+                want[seq, start] = sum(u or 0 for k2, s2, t2, u in rows
+                                       if k2 == k and t2.timestamp() >= start and (t2, s2) <= (t, seq))
+        assert got == want
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert not [line for line in plan.splitlines() if "Exchange" in line and "window_start" in line]

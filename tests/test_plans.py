@@ -65,6 +65,7 @@ STEPWISE_JOBS = [
     stock.stock_changelog,
     accounting.fifo_cost_of_sales,
     accounting.orders_on_hold,
+    stock.out_of_stock_events,
 ]
 
 
