@@ -126,7 +126,7 @@ def product_movements(spark: SparkSession, data_dir: str, product_id: int = WATC
 
 def stockout_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods during which each product's stock stayed at or below zero."""
-    return inv.stockout_intervals(inv.stock_changelog(ledger(spark, data_dir)))
+    return inv.stockout_intervals(stored(stored_changelog(spark, data_dir), "stock"))
 
 
 def days_of_cover(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:

@@ -275,3 +275,17 @@ def test_window_totals_cross_buckets_and_shuffle_each_sale_once(spark):
         assert got == want
         plan = out._jdf.queryExecution().executedPlan().toString()
         assert not [line for line in plan.splitlines() if "Exchange" in line and "window_start" in line]
+
+
+def test_stockout_periods_need_two_passes_over_the_changelog(spark, tmp_path):
+    # Product 1 begins out of stock, product 2 with a purchase, product 3 with an unknown quantity.
+    moves = [(1, -2, 1), (1, 2, 0), (1, 1, 0), (1, -3, 1), (2, 5, 0), (2, -5, 1), (2, 9, 0), (3, None, 1), (3, 1, 0)]
+    spark.createDataFrame([(p, q, kind, i, ts(700 * i), i) for i, (p, q, kind) in enumerate(moves)],
+                          "product_id long, quantity long, _kind int, order_details_id long, _rowtime timestamp, _seq long"
+                          ).write.parquet(str(tmp_path / "ledger"))
+    inv.stock_changelog(spark.read.parquet(str(tmp_path / "ledger"))).write.parquet(str(tmp_path / "stock"))
+    periods = inv.stockout_intervals(spark.read.parquet(str(tmp_path / "stock")))
+    at = lambda t: t and round((t.astimezone(UTC) - ts(0)).total_seconds() / 700)
+    got = sorted((r.product_id, at(r.start_time), at(r.end_time), r.min_stock, r.sales_during) for r in periods.collect())
+    assert got == [(1, 0, 2, -2, 1), (1, 3, None, -2, 1), (2, 5, 6, 0, 1), (3, 7, 8, 0, 1)]
+    assert periods._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 2

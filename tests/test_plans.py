@@ -66,6 +66,7 @@ STEPWISE_JOBS = [
     accounting.fifo_cost_of_sales,
     accounting.orders_on_hold,
     stock.out_of_stock_events,
+    stock.stockout_intervals,
 ]
 
 
