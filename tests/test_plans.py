@@ -67,6 +67,7 @@ STEPWISE_JOBS = [
     accounting.orders_on_hold,
     stock.out_of_stock_events,
     stock.stockout_intervals,
+    accounting.product_margin_changelog,
 ]
 
 
