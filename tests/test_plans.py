@@ -68,6 +68,7 @@ STEPWISE_JOBS = [
     stock.out_of_stock_events,
     stock.stockout_intervals,
     accounting.product_margin_changelog,
+    accounting.products_bought_together,
 ]
 
 
