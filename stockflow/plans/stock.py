@@ -147,7 +147,7 @@ def daily_closing_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     movement, and its value at the catalog cost current at the end of the day
     (inventory valuation; negative stock is a backlog and is valued too)."""
     t = Tables(spark, data_dir)
-    changelog = inv.stock_changelog(ledger(spark, data_dir))
+    changelog = stored_changelog(spark, data_dir)
     closing = changelog.groupBy("product_id", F.to_date("_rowtime").alias("day")).agg(
         F.max_by("stock_level", F.struct(*[F.col(c) for c in inv.LEDGER_ORDER])).alias("closing_stock"),
         F.count(F.lit(1)).alias("movements"))

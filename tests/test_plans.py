@@ -69,6 +69,7 @@ STEPWISE_JOBS = [
     stock.stockout_intervals,
     accounting.product_margin_changelog,
     accounting.products_bought_together,
+    stock.daily_closing_stock,
 ]
 
 
