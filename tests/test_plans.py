@@ -70,6 +70,7 @@ STEPWISE_JOBS = [
     accounting.product_margin_changelog,
     accounting.products_bought_together,
     stock.daily_closing_stock,
+    stock.days_of_cover,
 ]
 
 
