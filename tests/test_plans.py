@@ -71,6 +71,7 @@ STEPWISE_JOBS = [
     accounting.products_bought_together,
     stock.daily_closing_stock,
     stock.days_of_cover,
+    stock.demand_forecast,
 ]
 
 
