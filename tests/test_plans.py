@@ -78,3 +78,12 @@ STEPWISE_JOBS = [
 @pytest.mark.parametrize("job", STEPWISE_JOBS, ids=[j.__name__ for j in STEPWISE_JOBS])
 def test_order_lines_are_enriched_once(spark, sf_small, job):
     assert "_order_details" not in plan_text(job(spark, sf_small)).replace("_order_details_id", "")
+
+
+def test_backfill_computes_the_movements_it_appends_once(spark, sf_small, monkeypatch):
+    plans, append = [], accounting.StockTables.append
+    monkeypatch.setattr(accounting.StockTables, "append",
+                        lambda self, rows, batch_id: plans.append(plan_text(rows)) or append(self, rows, batch_id))
+    accounting.ledger_backfill(spark, sf_small)
+    assert len(plans) == 2
+    assert not any("_order_details.parquet" in plan for plan in plans)
