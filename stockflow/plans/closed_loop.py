@@ -139,7 +139,7 @@ def closed_loop_replenishment(spark: SparkSession, data_dir: str, step_seconds:
         F.count(F.lit(1)).alias("alerts_with_replenishment"))
     sales = ledger.where(F.col("_kind") == inv.SALE).select(
         "product_id", "order_details_id", (-F.col("quantity")).cast("int").alias("product_qty"), "_rowtime", "_seq")
-    open_alerts = inv.out_of_stock_events(inv.demand_changelog(sales), inv.stock_changelog(ledger)).groupBy(
+    open_alerts = inv.out_of_stock_events(inv.demand_by_sale(sales), inv.stock_changelog(ledger)).groupBy(
         "product_id").agg(F.count(F.lit(1)).alias("alerts_without_replenishment"))
     result = (open_stock.join(planned, "product_id", "left").join(open_alerts, "product_id", "left")
               .join(closed_alerts, "product_id", "left"))

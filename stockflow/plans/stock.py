@@ -90,7 +90,7 @@ def out_of_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts with the sale's record time and delivery offset (for sinks)."""
     sales, purchases = stored_lines(spark, data_dir)
     stock_updates = inv.stock_changelog(inv.supply_and_demand(sales, purchases))
-    return inv.out_of_stock_events(inv.demand_changelog(sales), stock_updates)
+    return inv.out_of_stock_events(inv.demand_by_sale(sales), stock_updates)
 
 
 def out_of_stock_events(spark: SparkSession, data_dir: str) -> DataFrame:

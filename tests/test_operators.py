@@ -154,6 +154,20 @@ def test_out_of_stock_events_use_stock_after_the_sale(spark):
     assert {(a.stock_level, a.demand_last_3mins, a.quantity_to_purchase) for a in alerts} == {(0, 5, 5)}
 
 
+def test_alerts_shuffle_a_sale_once_for_all_its_windows(spark):
+    sales = spark.createDataFrame([(p, 10 * p + i, i, ts(50 * i), i) for p in (1, 2) for i in range(9)],
+                                  "product_id long, order_details_id long, product_qty int, _rowtime timestamp, _seq long")
+    stock = inv.stock_changelog(inv.as_movements(sales, -1, inv.SALE)).where("product_id = 1 or stock_level < -9")
+    alerts = inv.out_of_stock_events(inv.demand_by_sale(sales), stock)
+    want = inv.out_of_stock_events(inv.demand_changelog(sales), stock)
+    assert sorted(alerts.collect()) == sorted(want.collect())
+    assert alerts.count() == 3 * (9 + 5)
+    plan = alerts._jdf.queryExecution().executedPlan().toString().splitlines()
+    repeated = next(i for i, line in enumerate(plan) if "Generate posexplode" in line)
+    joined = next(i for i, line in enumerate(plan) if "Join" in line)
+    assert repeated < joined
+
+
 def test_repeat_suppression_alternates_within_runs(spark):
     rows = [(1, 1, 7), (2, 1, 7), (3, 1, 7), (1, 2, 100), (2, 2, 7), (3, 2, 7), (1, 3, 7), (3, 3, 7)]
     df = spark.createDataFrame(rows, "order_rank long, product_id long, quantity long")
