@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from stockflow.operators import cdc, replenish
+from stockflow.operators import cdc, replenish, temporal
 from stockflow.operators import inventory as inv
 from stockflow.operators.temporal import (
     join_as_of,
@@ -168,6 +168,15 @@ def test_alerts_shuffle_a_sale_once_for_all_its_windows(spark):
     assert repeated < joined
 
 
+def test_bucket_totals_are_fewer_than_rows(spark):
+    # A slow seller: one movement an hour for two days.
+    moves = spark.createDataFrame([(1, 1, ts(3600 * i), i) for i in range(48)],
+                                  "product_id long, quantity long, _rowtime timestamp, _seq long")
+    assert moves.groupBy("product_id", temporal._bucket(F.col("_rowtime"), temporal.BUCKET_SECONDS)).count().count() <= 10
+    out = running_total(moves, "product_id", "quantity", ["_rowtime", "_seq"], "stock")
+    assert {r._seq: r.stock for r in out.collect()} == {i: i + 1 for i in range(48)}
+
+
 def test_repeat_suppression_alternates_within_runs(spark):
     rows = [(1, 1, 7), (2, 1, 7), (3, 1, 7), (1, 2, 100), (2, 2, 7), (3, 2, 7), (1, 3, 7), (3, 3, 7)]
     df = spark.createDataFrame(rows, "order_rank long, product_id long, quantity long")
