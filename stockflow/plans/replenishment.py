@@ -116,7 +116,7 @@ def inbox_delivery_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inbox after the delivery of all out-of-stock alerts."""
     work = new_work_dir(spark, "inbox-files")
     alerts, inbox = os.path.join(work, "alerts"), os.path.join(work, "inbox")
-    write_table(out_of_stock_alerts(spark, data_dir), alerts)
+    write_table(out_of_stock_alerts(spark, data_dir).select(rp.INBOX_COLUMNS), alerts)
     run(deliver_alerts(spark, alerts, inbox, os.path.join(work, "checkpoint")))
     return spark.read.parquet(inbox)
 
