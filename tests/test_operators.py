@@ -168,6 +168,16 @@ def test_alerts_shuffle_a_sale_once_for_all_its_windows(spark):
     assert repeated < joined
 
 
+def test_sales_that_hold_their_stock_alert_without_a_join(spark):
+    sales = spark.createDataFrame([(p, 10 * p + i, i, ts(50 * i), i) for p in (1, 2) for i in range(9)],
+                                  "product_id long, order_details_id long, product_qty int, _rowtime timestamp, _seq long")
+    stock = inv.stock_changelog(inv.as_movements(sales, -1, inv.SALE)).withColumn("stock_level", F.col("stock_level") + 9)
+    sold = stock.withColumn("product_qty", -F.col("quantity"))
+    alerts = inv.out_of_stock_events(inv.demand_by_sale(sold.localCheckpoint(), keep=["stock_level"]))
+    assert sorted(alerts.collect()) == sorted(inv.out_of_stock_events(inv.demand_changelog(sales), stock).collect())
+    assert "Join" not in alerts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_bucket_totals_are_fewer_than_rows(spark):
     # A slow seller: one movement an hour for two days.
     moves = spark.createDataFrame([(1, 1, ts(3600 * i), i) for i in range(48)],
