@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stockflow.operators import cdc, replenish, temporal
 from stockflow.operators import inventory as inv
 from stockflow.operators.temporal import (
+    hopping_sum,
     join_as_of,
     join_within,
     previous_max,
@@ -178,6 +179,23 @@ def test_sales_that_hold_their_stock_alert_without_a_join(spark):
     assert "Join" not in alerts._jdf.queryExecution().executedPlan().toString()
 
 
+def test_hopping_sums_cross_buckets_and_shuffle_each_row_once(spark):
+    rng = random.Random(4)
+    rows = [(rng.choice([1, 2, None]), ts(rng.randint(3300, 3900)), rng.choice([None, 1, 4])) for _ in range(200)]
+    df = spark.createDataFrame(rows, "k long, _rowtime timestamp, units int")
+    for size, advance in ((180, 60), (150, 60)):
+        out = hopping_sum(df, "k", "units", "total", size_seconds=size, advance_seconds=advance)
+        want = {}
+        for k, t, units in rows:
+            now = int(t.timestamp())
+            for start in range(now // advance * advance, now - size, -advance):
+                want[k, start, start + size] = want.get((k, start, start + size), 0) + (units or 0)
+        got = [(r.k, int(r.window_start.timestamp()), int(r.window_end.timestamp()), r.total) for r in out.collect()]
+        assert len(got) == len(want) and {g[:3]: g[3] for g in got} == want
+        plan = out._jdf.queryExecution().executedPlan().toString().splitlines()
+        assert not [line for line in plan if "Exchange" in line and "window_start" in line]
+
+
 def test_bucket_totals_are_fewer_than_rows(spark):
     # A slow seller: one movement an hour for two days.
     moves = spark.createDataFrame([(1, 1, ts(3600 * i), i) for i in range(48)],
