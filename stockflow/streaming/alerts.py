@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.scalar import reorder_quantity
@@ -146,21 +146,24 @@ def apply_movements(moves: DataFrame, batch_id: int, state: AlertState, out_dir:
     new_balance = _add_to_balance(balance, ready)
 
     windows = state.read(prev, "windows", AlertState.WINDOWS)
-    sales = ready.where(F.col("_kind") == inv.SALE).withColumn("product_qty", -F.col("quantity"))
-    exploded = explode_windows(sales, "_rowtime", WINDOW_SECONDS, ADVANCE_SECONDS)
-    w = (Window.partitionBy("product_id", "window_start").orderBy("_rowtime", "_seq")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    demand = (exploded.withColumn("_run", F.coalesce(F.sum("product_qty").over(w), F.lit(0)))
-              .join(windows.select("product_id", "window_start", "total"), ["product_id", "window_start"], "left")
-              .withColumn("demand_last_3mins", (F.col("_run") + F.coalesce("total", F.lit(0))).cast("long")))
+    # A sale carries the stock after it, so only sales that alert are repeated for their windows.
+    sold = stock.where(F.col("_kind") == inv.SALE).withColumn("product_qty", -F.col("quantity"))
+    by_sale = inv.demand_by_sale(sold, WINDOW_SECONDS, ADVANCE_SECONDS, keep=["stock_level"])
+
+    def with_open_windows(sales: DataFrame) -> DataFrame:
+        """One row per sale and window, counting what earlier batches sold in it."""
+        return (inv.demand_by_window(sales, WINDOW_SECONDS, ADVANCE_SECONDS)
+                .join(windows.select("product_id", "window_start", "total"), ["product_id", "window_start"], "left")
+                .withColumn("demand_last_3mins", (F.col("demand_last_3mins") + F.coalesce("total", F.lit(0))).cast("long")))
+
+    still_open = ready.where((F.col("_kind") == inv.SALE) & (F.unix_micros("_rowtime") > wm - WINDOW_SECONDS * 1_000_000))
+    exploded = explode_windows(still_open.withColumn("product_qty", -F.col("quantity")), "_rowtime", WINDOW_SECONDS, ADVANCE_SECONDS)
     new_windows = (windows.unionByName(exploded.groupBy("product_id", "window_start", "window_end").agg(
         F.coalesce(F.sum("product_qty"), F.lit(0)).cast("long").alias("total")))
         .groupBy("product_id", "window_start", "window_end").agg(F.sum("total").cast("long").alias("total"))
         .where(F.unix_micros("window_end") > F.lit(wm)))
 
-    low = stock.where((F.col("_kind") == inv.SALE) & (F.col("stock_level") <= 0)).select(
-        "product_id", "order_details_id", "stock_level")
-    alerts = inv.with_window_labels(demand).join(low, ["product_id", "order_details_id"], "inner").select(
+    alerts = with_open_windows(by_sale.where("stock_level <= 0")).select(
         F.col("product_id").alias("rowkey"), "product_id", "order_details_id", "window_start",
         "window_start_time", "window_end_time", "stock_level", "demand_last_3mins",
         reorder_quantity("stock_level", "demand_last_3mins").alias("quantity_to_purchase"), "_rowtime")
@@ -168,7 +171,7 @@ def apply_movements(moves: DataFrame, batch_id: int, state: AlertState, out_dir:
     if changelog_dir is not None:
         stock.select("product_id", "_kind", "order_details_id", "_rowtime", "stock_level").write.mode(
             "overwrite").parquet(os.path.join(changelog_dir, "stock", f"batch_id={batch_id}"))
-        inv.with_window_labels(demand).select(
+        with_open_windows(by_sale).select(
             "product_id", "order_details_id", "window_start", "window_start_time", "window_end_time",
             "demand_last_3mins").write.mode("overwrite").parquet(
             os.path.join(changelog_dir, "demand", f"batch_id={batch_id}"))

@@ -161,6 +161,16 @@ def test_alerts_wait_for_the_watermark_and_are_sent_once(spark):
     assert sent == {(1, -6), (3, -8), (2, -9)} and tables.alerts().count() == 9
 
 
+def test_only_sales_in_open_windows_are_repeated_for_the_state(spark, monkeypatch):
+    work, repeated, explode = tempfile.mkdtemp(prefix="alerts-"), [], alert_job.explode_windows
+    monkeypatch.setattr(alert_job, "explode_windows", lambda rows, *args: repeated.append(rows.count()) or explode(rows, *args))
+    rows = [(1, -1, 1, i, T0 + dt.timedelta(minutes=i), i) for i in range(10)]
+    until = int((T0 + dt.timedelta(minutes=9, seconds=30)).timestamp() * 1_000_000)
+    state = alert_job.AlertState(spark, os.path.join(work, "state"))
+    alert_job.apply_movements(spark.createDataFrame(rows, MOVES), 0, state, os.path.join(work, "out"), 0, watermark_us=until)
+    assert repeated == [3] and alert_job.read_alerts(spark, os.path.join(work, "out")).count() == 30
+
+
 def test_late_movements_change_the_balance_of_the_alert_job(spark):
     work = tempfile.mkdtemp(prefix="alerts-")
     state, out = alert_job.AlertState(spark, os.path.join(work, "state")), os.path.join(work, "alerts")
